@@ -92,10 +92,14 @@ def select_series(samples: DataFrame, metric: str, matchers: dict | None = None)
     label never matches.  Rows come back as stored."""
     cond = F.col("metric") == F.lit(metric)
     for k, v in (matchers or {}).items():
-        cond = cond & F.exists("labels", lambda e, k=k, v=v: (e["key"] == F.lit(k)) & (e["value"] == F.lit(v)))
+        cond = cond & F.exists("labels", _entry_equals(k, v))
     return samples.where(cond)
 
 
+def _entry_equals(key: str, value: str):
+    return lambda e: (e["key"] == F.lit(key)) & (e["value"] == F.lit(value))
+
+
 def counter_resets(samples: DataFrame) -> DataFrame:
     """Every sample strictly lower than its series' previous sample."""
     s = _dedup_for_evaluation(samples)

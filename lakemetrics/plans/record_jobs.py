@@ -278,7 +278,7 @@ def default_dashboard(records: DataFrame, n_proxies: int = 3) -> DashboardView:
     if not days:
         return DashboardView(records, [], [])
     avail = R.available_proxies(records, min(days), max(days))
-    apps = [r[0] for r in R.default_proxies(avail, n_proxies).orderBy("rank").collect()]
+    apps = [r["app"] for r in R.default_proxies(avail, n_proxies).orderBy("rank").collect()]
     return DashboardView(records, days, apps)
 
 
