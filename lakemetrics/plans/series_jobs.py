@@ -129,7 +129,7 @@ _CLEAN_COUNTERS_SQL = """
   s AS (
     SELECT metric, list_sort(labels) AS labels, epoch_us(ts) // 1000 AS ts_ms, max(value) AS value
     FROM metric_samples
-    WHERE metric IN ('istio_requests_total','apigee_request_count','apigee_error_count') AND NOT isnan(value)
+    WHERE metric IN ('istio_requests_total','apigee_request_count','apigee_error_count') AND (isfinite(value) OR isinf(value))
     GROUP BY ALL),
   c AS (
     SELECT *, CASE WHEN value < lag(value) OVER w THEN lag(value) OVER w ELSE 0 END AS corr
@@ -176,24 +176,24 @@ HOURLY_REQUEST_COUNT_SQL = f"""
 WITH inc AS ({_increase_sql(3_600_000, HOURLY_GRID_SQL, "c.metric = 'istio_requests_total'")})
 SELECT p.app, i.timestamp, sum(i.value) AS value
 FROM inc i JOIN (SELECT DISTINCT app FROM api_proxies) p
-  ON list_filter(i.labels, e -> e.key = 'app')[1].value = p.app
+  ON list_filter(i.labels, lambda e: e.key = 'app')[1].value = p.app
 GROUP BY ALL"""
 
 DAILY_REQUEST_COUNT_SQL = f"""
 WITH inc AS ({_increase_sql(86_400_000, HOURLY_GRID_SQL, "c.metric = 'apigee_request_count'")})
-SELECT p.app, list_filter(i.labels, e -> e.key = 'environment')[1].value AS environment,
+SELECT p.app, list_filter(i.labels, lambda e: e.key = 'environment')[1].value AS environment,
   i.timestamp, sum(i.value) AS value
 FROM inc i JOIN (SELECT DISTINCT app FROM api_proxies) p
-  ON list_filter(i.labels, e -> e.key = 'apiproxy')[1].value = p.app
+  ON list_filter(i.labels, lambda e: e.key = 'apiproxy')[1].value = p.app
 GROUP BY ALL"""
 
 DAILY_ERROR_COUNT_SQL = f"""
 WITH inc AS ({_increase_sql(86_400_000, HOURLY_GRID_SQL, "c.metric = 'apigee_error_count'")})
-SELECT p.app, list_filter(i.labels, e -> e.key = 'environment')[1].value AS environment,
-  list_filter(i.labels, e -> e.key = 'error_type')[1].value AS error_type,
+SELECT p.app, list_filter(i.labels, lambda e: e.key = 'environment')[1].value AS environment,
+  list_filter(i.labels, lambda e: e.key = 'error_type')[1].value AS error_type,
   i.timestamp, sum(i.value) AS value
 FROM inc i JOIN (SELECT DISTINCT app FROM api_proxies) p
-  ON list_filter(i.labels, e -> e.key = 'apiproxy')[1].value = p.app
+  ON list_filter(i.labels, lambda e: e.key = 'apiproxy')[1].value = p.app
 GROUP BY ALL"""
 
 END_OF_DAY_TOTAL_SQL = f"""
@@ -204,13 +204,13 @@ WITH inc AS ({_increase_sql(
     "c.metric = 'istio_requests_total'")})
 SELECT p.app, CAST(i.timestamp AS DATE) AS date, sum(i.value) AS value
 FROM inc i JOIN (SELECT DISTINCT app FROM api_proxies) p
-  ON list_filter(i.labels, e -> e.key = 'app')[1].value = p.app
+  ON list_filter(i.labels, lambda e: e.key = 'app')[1].value = p.app
 GROUP BY ALL"""
 
 _LATEST_SQL = """
 WITH s AS (
     SELECT metric, list_sort(labels) AS labels, epoch_us(ts) // 1000 AS ts_ms, max(value) AS value
-    FROM metric_samples WHERE metric = 'apigee_response_time_ms' AND NOT isnan(value)
+    FROM metric_samples WHERE metric = 'apigee_response_time_ms' AND (isfinite(value) OR isinf(value))
     GROUP BY ALL),
   g AS (""" + HOURLY_GRID_SQL + """)
 SELECT metric, labels, make_timestamp(t_ms * 1000) AS timestamp, arg_max(value, ts_ms) AS value
@@ -221,17 +221,17 @@ LATEST_VALUE_SQL = _LATEST_SQL
 
 MEAN_RESPONSE_TIME_SQL = f"""
 WITH l AS ({_LATEST_SQL})
-SELECT p.app, list_filter(l.labels, e -> e.key = 'environment')[1].value AS environment,
+SELECT p.app, list_filter(l.labels, lambda e: e.key = 'environment')[1].value AS environment,
   l.timestamp, avg(l.value) AS value
 FROM l JOIN (SELECT DISTINCT app FROM api_proxies) p
-  ON list_filter(l.labels, e -> e.key = 'apiproxy')[1].value = p.app
+  ON list_filter(l.labels, lambda e: e.key = 'apiproxy')[1].value = p.app
 GROUP BY ALL"""
 
 COUNTER_RESETS_SQL = """
 WITH s AS (
     SELECT metric, list_sort(labels) AS labels, epoch_us(ts) // 1000 AS ts_ms, max(value) AS value
     FROM metric_samples
-    WHERE metric IN ('istio_requests_total','apigee_request_count','apigee_error_count') AND NOT isnan(value)
+    WHERE metric IN ('istio_requests_total','apigee_request_count','apigee_error_count') AND (isfinite(value) OR isinf(value))
     GROUP BY ALL),
   l AS (SELECT *, lag(ts_ms) OVER w AS p_ms, lag(value) OVER w AS previous_value
         FROM s WINDOW w AS (PARTITION BY metric, labels ORDER BY ts_ms))
@@ -241,7 +241,7 @@ FROM l WHERE value < previous_value"""
 
 CLEAN_SAMPLES_SQL = """
 SELECT metric, list_sort(labels) AS labels, make_timestamp((epoch_us(ts) // 1000) * 1000) AS ts,
-  coalesce(max(value) FILTER (WHERE NOT isnan(value)), max(value)) AS value,
+  coalesce(max(value) FILTER (WHERE (isfinite(value) OR isinf(value))), max(value)) AS value,
   count(*) AS n_rows,
   count(DISTINCT value) AS n_values,
   count(DISTINCT value) > 1 AS conflict,
@@ -252,8 +252,8 @@ LATE_HOURS_TO_RECOLLECT_SQL = """
 WITH s AS (
     SELECT p.app, epoch_us(ts) // 1000 AS ts_ms, epoch_us(received_at) // 1000 AS rx_ms
     FROM metric_samples m JOIN (SELECT DISTINCT app FROM api_proxies) p
-      ON list_filter(m.labels, e -> e.key = 'app')[1].value = p.app
-    WHERE m.metric = 'istio_requests_total' AND NOT isnan(m.value)),
+      ON list_filter(m.labels, lambda e: e.key = 'app')[1].value = p.app
+    WHERE m.metric = 'istio_requests_total' AND (isfinite(m.value) OR isinf(m.value))),
   g AS (""" + HOURLY_GRID_SQL + """)
 SELECT app, make_timestamp(t_ms * 1000) AS timestamp, count(*) AS n_late,
   max((rx_ms - t_ms) // 1000) AS max_delay_s
@@ -267,21 +267,21 @@ WITH s AS (
     FROM metric_samples WHERE metric LIKE 'istio\\_%' ESCAPE '\\' OR metric LIKE 'apigee\\_%' ESCAPE '\\'
     GROUP BY ALL),
   q AS (
-    SELECT *, list_filter(labels, e -> e.key = CASE WHEN metric LIKE 'istio\\_%' ESCAPE '\\' THEN 'app' ELSE 'apiproxy' END)[1].value AS proxy
+    SELECT *, list_filter(labels, lambda e: e.key = CASE WHEN metric LIKE 'istio\\_%' ESCAPE '\\' THEN 'app' ELSE 'apiproxy' END)[1].value AS proxy
     FROM s)
 SELECT metric, labels, proxy, n_samples, first_ts, last_ts FROM q
 WHERE proxy IS NULL OR proxy NOT IN (SELECT app FROM api_proxies)"""
 
 SUM_BY_SQL = f"""
 WITH inc AS ({_increase_sql(3_600_000, HOURLY_GRID_SQL, "c.metric = 'istio_requests_total'")})
-SELECT timestamp, list_filter(labels, e -> e.key = 'app')[1].value AS app,
-  list_filter(labels, e -> e.key = 'environment')[1].value AS environment, sum(value) AS value
+SELECT timestamp, list_filter(labels, lambda e: e.key = 'app')[1].value AS app,
+  list_filter(labels, lambda e: e.key = 'environment')[1].value AS environment, sum(value) AS value
 FROM inc GROUP BY ALL"""
 
 AVG_BY_SQL = f"""
 WITH l AS ({_LATEST_SQL})
-SELECT timestamp, list_filter(labels, e -> e.key = 'apiproxy')[1].value AS apiproxy,
-  list_filter(labels, e -> e.key = 'environment')[1].value AS environment,
+SELECT timestamp, list_filter(labels, lambda e: e.key = 'apiproxy')[1].value AS apiproxy,
+  list_filter(labels, lambda e: e.key = 'environment')[1].value AS environment,
   avg(value) AS value, count(*) AS n_series
 FROM l GROUP BY ALL"""
 
@@ -296,8 +296,8 @@ SELECT DISTINCT list_sort(labels) AS labels, len(labels) AS n_labels FROM metric
 
 RESOLVE_API_PROXY_SQL = """
 SELECT DISTINCT list_sort(labels) AS labels,
-  coalesce(list_filter(labels, e -> e.key = 'apiproxy')[1].value,
-           list_filter(labels, e -> e.key = 'app')[1].value, '') AS api_proxy
+  coalesce(list_filter(labels, lambda e: e.key = 'apiproxy')[1].value,
+           list_filter(labels, lambda e: e.key = 'app')[1].value, '') AS api_proxy
 FROM metric_samples"""
 
 UTC_DATE_SQL = """
