@@ -20,6 +20,7 @@ from lakemetrics.operators import series as S
 from lakemetrics.operators.joins import bounded_broadcast
 
 LOOKBACK_S = 300
+PROXY = "proxy"
 
 
 @dataclass(frozen=True)
@@ -53,11 +54,12 @@ def evaluate_series(samples: DataFrame, window_s, grid: S.Grid) -> DataFrame:
 
 def evaluate_metric(samples: DataFrame, proxies: DataFrame, spec: MetricSpec,
                     grid: S.Grid) -> DataFrame:
-    """Rows ``app, timestamp, <by labels>, value, n_series`` for one spec."""
+    """Rows ``proxy, timestamp, <by labels>, value, n_series`` for one spec;
+    ``proxy`` is the configured proxy, apart from any ``app`` grouping label."""
     picked = proxy_samples(samples, proxies, spec.source_metric, spec.proxy_label, spec.matchers)
     per_series = evaluate_series(picked.drop("app"), spec.window_s, grid)
-    per_series = per_series.withColumn("app", L.label_value("labels", spec.proxy_label))
-    return S.aggregate_by(per_series, list(spec.by), spec.agg, keep=["app"])
+    per_series = per_series.withColumn(PROXY, L.label_value("labels", spec.proxy_label))
+    return S.aggregate_by(per_series, list(spec.by), spec.agg, keep=[PROXY])
 
 
 HOURLY_REQUEST_COUNT = MetricSpec("request_count", "istio_requests_total", "app", 3600, "sum")
@@ -75,21 +77,21 @@ DAILY_ERROR_COUNT = MetricSpec(
 def hourly_request_count(samples, proxies, grid) -> DataFrame:
     """One-hour increase of the mesh request counter summed per proxy."""
     return evaluate_metric(samples, proxies, HOURLY_REQUEST_COUNT, grid).select(
-        "app", "timestamp", "value"
+        F.col(PROXY).alias("app"), "timestamp", "value"
     )
 
 
 def daily_request_count(samples, proxies, grid) -> DataFrame:
     """One-day increase of the gateway request counter per proxy and environment."""
     return evaluate_metric(samples, proxies, DAILY_REQUEST_COUNT, grid).select(
-        "app", "environment", "timestamp", "value"
+        F.col(PROXY).alias("app"), "environment", "timestamp", "value"
     )
 
 
 def mean_response_time(samples, proxies, grid) -> DataFrame:
     """Mean latest response time per proxy and environment."""
     return evaluate_metric(samples, proxies, MEAN_RESPONSE_TIME, grid).select(
-        "app", "environment", "timestamp", "value"
+        F.col(PROXY).alias("app"), "environment", "timestamp", "value"
     )
 
 
@@ -97,7 +99,7 @@ def daily_error_count(samples, proxies, grid) -> DataFrame:
     """One-day increase of the gateway error counter per proxy, environment and
     error type."""
     return evaluate_metric(samples, proxies, DAILY_ERROR_COUNT, grid).select(
-        "app", "environment", "error_type", "timestamp", "value"
+        F.col(PROXY).alias("app"), "environment", "error_type", "timestamp", "value"
     )
 
 
@@ -109,7 +111,7 @@ def end_of_day_total(samples, proxies, first_day, last_day) -> DataFrame:
     grid = S.Grid(start, start + (d1 - d0).days * 86_400_000, 86_400_000)
     spec = MetricSpec("requests_per_day", "istio_requests_total", "app", 86400, "sum")
     return evaluate_metric(samples, proxies, spec, grid).select(
-        "app", T.utc_day("timestamp").alias("date"), "value"
+        F.col(PROXY).alias("app"), T.utc_day("timestamp").alias("date"), "value"
     )
 
 
@@ -131,3 +133,34 @@ def specs_from_definitions(definitions: DataFrame) -> list[MetricSpec]:
         for r in rows
     }
     return sorted(specs, key=lambda s: (s.name, s.source_metric, s.by))
+
+
+def definition_records(samples: DataFrame, proxies: DataFrame, specs, grid: S.Grid) -> DataFrame:
+    """Lake records of every spec for every configured proxy at each grid
+    instant: one row per (proxy, metric name, group labels, instant).
+
+    The record's labels are the spec's grouping labels the group has, sorted;
+    the proxy folder is the configured proxy the samples were selected for.
+    Specs reading the same source share their per-series evaluation: the
+    plans are identical, so Spark reuses the exchange instead of recomputing."""
+    from lakemetrics.operators.records import to_records
+
+    parts = []
+    for spec in specs:
+        by = list(spec.by)
+        evaluated = evaluate_metric(samples, proxies, spec, grid)
+        parts.append(
+            evaluated.select(
+                F.col(PROXY).alias("app"),
+                F.lit(spec.name).alias("metric_name"),
+                "timestamp",
+                F.col("value").cast("double").alias("value"),
+                L.labels_from_columns(by).alias("labels"),
+            )
+        )
+    if not parts:
+        raise ValueError("no metric definition can be evaluated over samples")
+    points = parts[0]
+    for p in parts[1:]:
+        points = points.unionByName(p)
+    return to_records(points)

@@ -68,6 +68,23 @@ def avg_by(spark: SparkSession, root: str, by=("apiproxy", "environment")) -> Da
     return S.avg_by(last, list(by))
 
 
+def samples_to_lake(spark: SparkSession, root: str, lake_root: str | None = None,
+                    grid: S.Grid = HOURLY, compression: str = "snappy") -> DataFrame:
+    """Evaluate every usable configured definition over raw samples for every
+    configured proxy and upsert the results into a partitioned lake; a re-run
+    replaces the same points and so adds no duplicates.  Returns the lake."""
+    from lakemetrics.schema import LAKE_COLUMNS
+    from lakemetrics.session import work_dir
+    from lakemetrics.sources import lake
+
+    t = Tables(spark, root)
+    specs = M.specs_from_definitions(t.metric_definitions)
+    recs = M.definition_records(t.metric_samples, t.api_proxies, specs, grid)
+    lake_root = lake_root or work_dir(spark, "samples-lake")
+    lake.upsert_range(recs.select(*LAKE_COLUMNS), lake_root, compression)
+    return lake.read_lake(spark, lake_root)
+
+
 def _proxies(spark, root):
     return Tables(spark, root).api_proxies
 

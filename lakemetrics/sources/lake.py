@@ -47,16 +47,58 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LAKE).option("basePath", root).parquet(root).select(*LAKE_COLUMNS)
 
 
-def scan_lake(spark: SparkSession, root: str, start, end, apps) -> DataFrame:
-    """Rows of the chosen folder days ``[start, end]`` and app folders only.
-    The folder filters are partition filters: other folders are never listed
-    or opened, and missing folders simply contribute nothing."""
+def _folder_texts(n: int, width: int) -> list[str]:
+    """Folder spellings of a number: zero-padded first, then unpadded."""
+    padded = str(n).zfill(width)
+    return [padded] if padded == str(n) else [padded, str(n)]
+
+
+def partition_folders(spark: SparkSession, root: str, start, end, apps) -> list[str]:
+    """Existing ``year=/month=/day=/app=`` folders of ``root`` for the days
+    ``[start, end]`` and the listed apps.  The candidates are built from the
+    parameters (folder numbers padded or not), so only these folders are ever
+    looked at, however large the lake is."""
+    import datetime as dt
+
+    d0, d1 = T.to_date(start), T.to_date(end)
+    root = root.rstrip("/")
+    found = []
+    d = d0
+    while d <= d1:
+        for mm in _folder_texts(d.month, 2):
+            for dd in _folder_texts(d.day, 2):
+                for app in apps:
+                    path = f"{root}/year={d.year}/month={mm}/day={dd}/app={app}"
+                    if _fs_exists(spark, path):
+                        found.append(path)
+        d += dt.timedelta(days=1)
+    return found
+
+
+def scan_lake(spark: SparkSession, roots, start, end, apps) -> DataFrame:
+    """Rows of the chosen folder days ``[start, end]`` and app folders of one
+    or more lake roots.  Only folders that exist are opened; folder values stay
+    text ('0815' is not 815).  No matching folder gives an empty frame."""
+    roots = [roots] if isinstance(roots, str) else list(roots)
     apps = list(apps)
-    df = read_lake(spark, root)
-    day = T.folder_day("year", "month", "day")
-    return df.where(
-        day.between(F.lit(T.to_date(start)), F.lit(T.to_date(end))) & F.col("app").isin(apps)
-    )
+    frames = []
+    for root in roots:
+        folders = partition_folders(spark, root, start, end, apps)
+        if folders:
+            frames.append(
+                spark.read.schema(LAKE).option("basePath", root).parquet(*folders).select(*LAKE_COLUMNS)
+            )
+    if not frames:
+        return spark.createDataFrame([], LAKE)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def lake_roots(spark: SparkSession, parent: str) -> list[str]:
+    """Lake roots directly below ``parent``: folders holding ``year=`` folders."""
+    return sorted({p.rsplit("/year=", 1)[0] for p in _fs_glob(spark, f"{parent.rstrip('/')}/*/year=*")})
 
 
 def write_encoded(records: DataFrame, root: str, compression: str = "snappy",
