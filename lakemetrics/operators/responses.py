@@ -17,8 +17,11 @@ from lakemetrics.functions import labels as L
 
 ENVELOPE = (
     "status string, errorType string, error string, warnings array<string>, "
-    "data struct<resultType string, result string>"
+    "data struct<resultType string, result string>, _corrupt string"
 )
+# A body that is not well-formed JSON (such as one cut off mid-way) lands here
+# whole; Spark's permissive parser would otherwise return its first fields.
+CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 VECTOR = "array<struct<metric map<string,string>, value array<string>>>"
 MATRIX = "array<struct<metric map<string,string>, values array<array<string>>>>"
 
@@ -28,7 +31,7 @@ ACCEPTED = {"range": ("matrix",), "instant": ("vector", "matrix")}
 
 def parse_envelope(responses: DataFrame) -> DataFrame:
     """Adds ``env`` (parsed envelope), ``result_type``, ``vector`` and ``matrix``."""
-    env = F.from_json("body", ENVELOPE)
+    env = F.from_json("body", ENVELOPE, CORRUPT)
     df = responses.withColumn("env", env).withColumn("result_type", F.col("env.data.resultType"))
     res = F.col("env.data.result")
     return df.withColumn(
@@ -61,6 +64,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         | (F.col("http_status") != 200)
         | F.col("body").isNull()
         | F.col("env.status").isNull()
+        | F.col("env._corrupt").isNotNull()
         | (F.col("env.status") != "success")
     )
     # A success whose result is not a well-formed vector or matrix is treated as
@@ -105,7 +109,9 @@ def _entries_to_labels(metric: Column) -> Column:
 
 
 def _success(df: DataFrame, result_type: str) -> DataFrame:
-    return df.where((F.col("env.status") == "success") & (F.col("result_type") == result_type))
+    return df.where(
+        (F.col("env.status") == "success") & F.col("env._corrupt").isNull() & (F.col("result_type") == result_type)
+    )
 
 
 def decode_vector(responses: DataFrame, keep=("request_id", "app", "metric_name")) -> DataFrame:
