@@ -121,7 +121,7 @@ def write_encoded(records: DataFrame, root: str, compression: str = "snappy",
     )
 
 
-def _stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` under the shared checkpoint folder and read it back,
     so a later overwrite of its source cannot change it and lineage is cut."""
     spark = df.sparkSession
@@ -136,11 +136,11 @@ def upsert_range(records: DataFrame, root: str, compression: str = "snappy",
     the partitions it touches.  Re-running with the same records leaves the
     lake unchanged."""
     spark = records.sparkSession
-    new = _stage(records.select(*LAKE_COLUMNS), "upsert-new")
+    new = stage(records.select(*LAKE_COLUMNS), "upsert-new")
     touched = new.select(*PARTITION_COLUMNS).distinct()
     old = read_lake(spark, root).join(touched, PARTITION_COLUMNS, "left_semi")
     kept = old.join(new.select(*POINT_KEY), POINT_KEY, "left_anti")
-    merged = _stage(kept.select(*LAKE_COLUMNS).unionByName(new), "upsert-merged")
+    merged = stage(kept.select(*LAKE_COLUMNS).unionByName(new), "upsert-merged")
     write_encoded(merged, root, compression, row_group_bytes)
 
 
@@ -148,7 +148,7 @@ def write_snapshot(records: DataFrame, root: str, compression: str = "snappy",
                    row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES) -> None:
     """Overwrite each (day, app) partition present in ``records`` as a whole;
     other partitions stay.  Empty input leaves the lake untouched."""
-    staged = _stage(records.select(*LAKE_COLUMNS), "snapshot")
+    staged = stage(records.select(*LAKE_COLUMNS), "snapshot")
     if staged.limit(1).count() == 0:
         return
     write_encoded(staged, root, compression, row_group_bytes)
@@ -157,7 +157,7 @@ def write_snapshot(records: DataFrame, root: str, compression: str = "snappy",
 def replace_partitions(records: DataFrame, root: str, compression: str = "snappy",
                        row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES) -> None:
     """Rewrite the partitions present in ``records`` with exactly its rows."""
-    staged = _stage(records.select(*LAKE_COLUMNS), "replace")
+    staged = stage(records.select(*LAKE_COLUMNS), "replace")
     write_encoded(staged, root, compression, row_group_bytes)
 
 
