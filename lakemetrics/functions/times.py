@@ -57,6 +57,12 @@ def _ymd(d: Column):
     ]
 
 
+def day_keys(day) -> list[Column]:
+    """Zero-padded year, month and day folder text of a DATE."""
+    y, m, d = _ymd(_col(day))
+    return [y.alias("year"), m.alias("month"), d.alias("day")]
+
+
 def partition_keys(ts) -> list[Column]:
     """Zero-padded year, month and day text of the UTC day of ``ts``."""
     y, m, d = _ymd(utc_day(ts))
@@ -147,3 +153,8 @@ def to_date(value) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(value)
+
+
+def to_date_of_ms(ms: int) -> dt.date:
+    """UTC calendar day of an epoch-millisecond instant."""
+    return (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=ms)).date()

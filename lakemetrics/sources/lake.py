@@ -154,6 +154,16 @@ def write_snapshot(records: DataFrame, root: str, compression: str = "snappy",
     write_encoded(staged, root, compression, row_group_bytes)
 
 
+def empty_partitions(spark: SparkSession, root: str, keys) -> None:
+    """Overwrite the listed ``(year, month, day, app)`` partitions of a lake
+    this job writes with no rows, so a partition whose content was withdrawn
+    reads back empty.  Partitions that do not exist are left alone."""
+    for year, month, day, app in keys:
+        path = f"{root.rstrip('/')}/year={year}/month={month}/day={day}/app={app}"
+        if _fs_exists(spark, path):
+            spark.createDataFrame([], RECORD).write.mode("overwrite").parquet(path)
+
+
 def replace_partitions(records: DataFrame, root: str, compression: str = "snappy",
                        row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES) -> None:
     """Rewrite the partitions present in ``records`` with exactly its rows."""
