@@ -79,7 +79,9 @@ def samples_to_lake(spark: SparkSession, root: str, lake_root: str | None = None
 
     t = Tables(spark, root)
     specs = M.specs_from_definitions(t.metric_definitions)
-    recs = M.definition_records(t.metric_samples, t.api_proxies, specs, grid)
+    recs = M.definition_records(
+        t.metric_samples, t.api_proxies, specs, grid, stage=lambda df: lake.stage(df, "per-series")
+    )
     lake_root = lake_root or work_dir(spark, "samples-lake")
     lake.upsert_range(recs.select(*LAKE_COLUMNS), lake_root, compression)
     return lake.read_lake(spark, lake_root)
