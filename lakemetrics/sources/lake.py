@@ -19,6 +19,8 @@ from lakemetrics.session import configure, work_dir
 
 CODECS = ("snappy", "gzip", "lz4", "zstd", "none", "uncompressed")
 DEFAULT_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Upper bound on rows per written file (a few hundred MB of records).
+MAX_RECORDS_PER_FILE = 5_000_000
 POINT_KEY = ["app", "metric_name", "labels", "timestamp"]
 # Glob of the folders of the lake layout.
 PARTITION_GLOB = "year=*/month=*/day=*/app=*"
@@ -102,20 +104,27 @@ def lake_roots(spark: SparkSession, parent: str) -> list[str]:
 
 
 def write_encoded(records: DataFrame, root: str, compression: str = "snappy",
-                  row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES, mode: str = "overwrite") -> None:
+                  row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES, mode: str = "overwrite",
+                  max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Write lake rows partitioned by day and app with a chosen codec and
-    row-group size; timestamps are stored as milliseconds.  Rows are clustered
-    by partition first so each (day, app) folder gets few files."""
+    row-group size; timestamps are stored as milliseconds.
+
+    Rows are range-partitioned on (day, app, metric, time): each (day, app)
+    folder is written by the few tasks whose key range covers it, so it gets
+    few files, while a very busy proxy's day is split over several tasks
+    instead of landing in one.  Files are capped at ``max_records_per_file``."""
     if compression not in CODECS:
         raise ValueError(f"unknown codec {compression!r}; choose one of {CODECS}")
     configure(records.sparkSession)
+    order = [*PARTITION_COLUMNS, "metric_name", "timestamp"]
     (
         records.select(*LAKE_COLUMNS)
-        .repartition(*PARTITION_COLUMNS)
-        .sortWithinPartitions(*PARTITION_COLUMNS, "metric_name", "timestamp")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode(mode)
         .option("compression", compression)
         .option("parquet.block.size", str(int(row_group_bytes)))
+        .option("maxRecordsPerFile", str(int(max_records_per_file)))
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)
     )
