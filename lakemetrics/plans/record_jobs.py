@@ -342,3 +342,65 @@ def lake_compaction(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or work_dir(spark, "compacted")
     lake.replace_partitions(R.compact_records(_records(spark, root)), out)
     return lake.read_lake(spark, out)
+
+
+# Reference statements of the report jobs for DuckDB, over the tables
+# registered as views under their own names.
+
+_FOLDER_DAY_SQL = "make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), CAST(day AS INTEGER))"
+
+TOTAL_REQUESTS_SQL = """
+SELECT api_proxy, sum(value) AS total_requests FROM metric_records
+WHERE metric_name = 'request_count' GROUP BY api_proxy"""
+
+AVG_RESPONSE_TIME_SQL = """
+SELECT api_proxy, avg(value) AS avg_response_time_ms FROM metric_records
+WHERE metric_name = 'response_time' GROUP BY api_proxy"""
+
+ERROR_COUNTS_SQL = """
+SELECT api_proxy, list_filter(labels, lambda e: e.key = 'error_type')[1].value AS error_type,
+  sum(value) AS error_count
+FROM metric_records WHERE metric_name = 'error_count' GROUP BY ALL"""
+
+DAILY_TOTALS_SQL = """
+SELECT date, api_proxy, sum(value) AS total_requests FROM metric_records
+WHERE metric_name = 'request_count' GROUP BY date, api_proxy"""
+
+DAILY_REQUESTS_SQL = """
+SELECT date, api_proxy, sum(value) AS daily_requests FROM metric_records
+WHERE metric_name = 'request_count' GROUP BY date, api_proxy"""
+
+DAILY_PEAK_SQL = """
+SELECT date, api_proxy, max(total) AS max_requests FROM (
+  SELECT date, api_proxy, timestamp, sum(value) AS total FROM metric_records
+  WHERE metric_name = 'request_count' GROUP BY ALL)
+GROUP BY date, api_proxy"""
+
+AVAILABLE_DATES_SQL = """
+SELECT DISTINCT concat_ws('-', year, month, day) AS date FROM metric_records"""
+
+DATE_BOUNDS_SQL = f"""
+SELECT min({_FOLDER_DAY_SQL}) AS first_date, max({_FOLDER_DAY_SQL}) AS last_date FROM metric_records"""
+
+TIME_SERIES_SQL = """
+SELECT api_proxy, timestamp, value FROM metric_records WHERE metric_name = 'request_count'"""
+
+FILTER_RECORDS_SQL = """
+SELECT timestamp, metric_name, value, api_proxy, labels, date FROM metric_records
+WHERE api_proxy = 'checkout-gateway-v2'"""
+
+_LAKE_COLUMNS_SQL = "timestamp, metric_name, value, api_proxy, labels, date, year, month, day, app"
+
+FILTER_DAY_SQL = f"""
+SELECT {_LAKE_COLUMNS_SQL} FROM metric_records WHERE {_FOLDER_DAY_SQL} = DATE '2026-03-15'"""
+
+FILTER_LAST_DAYS_SQL = f"""
+SELECT {_LAKE_COLUMNS_SQL} FROM metric_records
+WHERE {_FOLDER_DAY_SQL} BETWEEN DATE '2026-03-25' AND DATE '2026-03-28'"""
+
+FILTER_DATE_RANGE_SQL = f"""
+SELECT {_LAKE_COLUMNS_SQL} FROM metric_records
+WHERE {_FOLDER_DAY_SQL} BETWEEN DATE '2026-02-25' AND DATE '2026-03-03'"""
+
+PROJECT_RECORDS_SQL = """
+SELECT timestamp, metric_name, value, api_proxy, date FROM metric_records"""

@@ -1,4 +1,4 @@
-"""Each series job against its brute-force SQL statement, run by DuckDB over
+"""Each series and report job against its brute-force SQL statement, run by DuckDB over
 the same tables (the small size and the copy with odd rows)."""
 
 import os
@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from helpers import norm
+from lakemetrics.plans import record_jobs as RJ
 from lakemetrics.plans import series_jobs as SJ
 
 PAIRS = {
@@ -27,6 +28,20 @@ PAIRS = {
     "mean_response_time": (SJ.mean_response_time, SJ.MEAN_RESPONSE_TIME_SQL),
     "daily_error_count": (SJ.daily_error_count, SJ.DAILY_ERROR_COUNT_SQL),
     "end_of_day_total": (SJ.end_of_day_total, SJ.END_OF_DAY_TOTAL_SQL),
+    "total_requests": (RJ.total_requests, RJ.TOTAL_REQUESTS_SQL),
+    "avg_response_time": (RJ.avg_response_time, RJ.AVG_RESPONSE_TIME_SQL),
+    "error_counts": (RJ.error_counts, RJ.ERROR_COUNTS_SQL),
+    "daily_totals": (RJ.daily_totals, RJ.DAILY_TOTALS_SQL),
+    "daily_requests": (RJ.daily_requests, RJ.DAILY_REQUESTS_SQL),
+    "daily_peak": (RJ.daily_peak, RJ.DAILY_PEAK_SQL),
+    "available_dates": (RJ.available_dates, RJ.AVAILABLE_DATES_SQL),
+    "date_bounds": (RJ.date_bounds, RJ.DATE_BOUNDS_SQL),
+    "time_series": (RJ.time_series, RJ.TIME_SERIES_SQL),
+    "filter_records": (RJ.filter_records, RJ.FILTER_RECORDS_SQL),
+    "filter_day": (RJ.filter_day, RJ.FILTER_DAY_SQL),
+    "filter_last_days": (RJ.filter_last_days, RJ.FILTER_LAST_DAYS_SQL),
+    "filter_date_range": (RJ.filter_date_range, RJ.FILTER_DATE_RANGE_SQL),
+    "project_records": (RJ.project_records, RJ.PROJECT_RECORDS_SQL),
 }
 
 
