@@ -135,3 +135,20 @@ def instant_snapshot_to_lake(spark: SparkSession, root: str, lake_root: str | No
     recs = R.snapshot_records(_responses(spark, root))
     lake.write_snapshot(recs.select(*LAKE_COLUMNS), lake_root, compression, row_group_bytes)
     return lake.read_lake(spark, lake_root)
+
+
+# Reference statements for DuckDB over the tables registered under their names.
+
+_UTC = "make_timestamp(epoch_us({}))"
+
+PARTITION_KEYS_SQL = f"""
+SELECT DISTINCT slice_start,
+  strftime({_UTC.format('slice_start')}, '%Y') AS year,
+  strftime({_UTC.format('slice_start')}, '%m') AS month,
+  strftime({_UTC.format('slice_start')}, '%d') AS day
+FROM query_responses"""
+
+SLICE_LABEL_SQL = f"""
+SELECT DISTINCT slice_start, slice_end,
+  strftime({_UTC.format('slice_start')}, '%H%M%S') || '_' || strftime({_UTC.format('slice_end')}, '%H%M%S') AS label
+FROM query_responses WHERE kind = 'range'"""

@@ -404,3 +404,42 @@ WHERE {_FOLDER_DAY_SQL} BETWEEN DATE '2026-02-25' AND DATE '2026-03-03'"""
 
 PROJECT_RECORDS_SQL = """
 SELECT timestamp, metric_name, value, api_proxy, date FROM metric_records"""
+
+EPOCH_CONVERT_SQL = """
+SELECT DISTINCT timestamp, epoch_ms(timestamp) AS epoch_ms,
+  CAST(floor(epoch_ms(timestamp) / 1000.0) AS BIGINT) AS epoch_s, timestamp AS back
+FROM metric_records"""
+
+LABEL_VALUE_SQL = """
+SELECT labels, list_filter(labels, lambda e: e.key = 'error_type')[1].value AS value
+FROM (SELECT DISTINCT list_sort(labels) AS labels FROM metric_records)"""
+
+AVAILABLE_PROXIES_SQL = f"""
+WITH chosen AS (
+  SELECT DISTINCT app FROM metric_records
+  WHERE {_FOLDER_DAY_SQL} BETWEEN DATE '2026-03-10' AND DATE '2026-03-12')
+SELECT app FROM chosen
+UNION ALL
+SELECT DISTINCT app FROM metric_records WHERE NOT EXISTS (SELECT 1 FROM chosen)"""
+
+DEFAULT_PROXIES_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, app FROM (
+  SELECT app, row_number() OVER (ORDER BY app) AS rank FROM ({AVAILABLE_PROXIES_SQL}))
+WHERE rank <= 3"""
+
+SELECTION_OVERVIEW_SQL = f"""
+SELECT count(*) AS n_records, CAST(7 AS INTEGER) AS n_days, CAST(3 AS INTEGER) AS n_proxies
+FROM metric_records
+WHERE {_FOLDER_DAY_SQL} BETWEEN DATE '2026-03-10' AND DATE '2026-03-16'
+  AND app IN ('checkout-gateway-v2', '0815', 'retired-gateway') AND metric_name = 'request_count'"""
+
+PATH_KEYS_SQL = """
+SELECT path,
+  CASE WHEN strpos(path, '/year=') > 0 THEN path[1:strpos(path, '/year=') - 1] END AS root,
+  CASE WHEN regexp_matches(path, '(^|/)year=[^/]*/') THEN regexp_extract(path, '(?:^|/)year=([^/]*)/', 1) END AS year,
+  CASE WHEN regexp_matches(path, '(^|/)month=[^/]*/') THEN regexp_extract(path, '(?:^|/)month=([^/]*)/', 1) END AS month,
+  CASE WHEN regexp_matches(path, '(^|/)day=[^/]*/') THEN regexp_extract(path, '(?:^|/)day=([^/]*)/', 1) END AS day,
+  CASE WHEN regexp_matches(path, '(^|/)app=[^/]*/') THEN regexp_extract(path, '(?:^|/)app=([^/]*)/', 1) END AS app,
+  regexp_extract(path, '[^/]*$') AS file,
+  suffix(regexp_extract(path, '[^/]*$'), '.parquet') AS is_parquet
+FROM lake_files"""

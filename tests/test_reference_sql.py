@@ -1,4 +1,4 @@
-"""Each series and report job against its brute-force SQL statement, run by DuckDB over
+"""Each series, report and key job against its brute-force SQL statement, run by DuckDB over
 the same tables (the small size and the copy with odd rows)."""
 
 import os
@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from helpers import norm
+from lakemetrics.plans import collection_jobs as C
 from lakemetrics.plans import record_jobs as RJ
 from lakemetrics.plans import series_jobs as SJ
 
@@ -42,6 +43,14 @@ PAIRS = {
     "filter_last_days": (RJ.filter_last_days, RJ.FILTER_LAST_DAYS_SQL),
     "filter_date_range": (RJ.filter_date_range, RJ.FILTER_DATE_RANGE_SQL),
     "project_records": (RJ.project_records, RJ.PROJECT_RECORDS_SQL),
+    "epoch_convert": (RJ.epoch_convert, RJ.EPOCH_CONVERT_SQL),
+    "label_value": (RJ.label_value, RJ.LABEL_VALUE_SQL),
+    "available_proxies": (RJ.available_proxies, RJ.AVAILABLE_PROXIES_SQL),
+    "default_proxies": (RJ.default_proxies, RJ.DEFAULT_PROXIES_SQL),
+    "selection_overview": (RJ.selection_overview, RJ.SELECTION_OVERVIEW_SQL),
+    "path_keys": (RJ.path_keys, RJ.PATH_KEYS_SQL),
+    "partition_keys": (C.partition_keys, C.PARTITION_KEYS_SQL),
+    "slice_label": (C.slice_label, C.SLICE_LABEL_SQL),
 }
 
 
