@@ -83,8 +83,9 @@ def hhmmss(ts, offset_s=None) -> Column:
 
 
 def slice_label(start, end, offset_s=None) -> Column:
-    """``HHMMSS_HHMMSS`` of a slice; midnight is '000000'."""
-    return F.concat_ws("_", hhmmss(start, offset_s), hhmmss(end, offset_s))
+    """``HHMMSS_HHMMSS`` of a slice; midnight is '000000'.  A slice missing
+    either bound has no label (null)."""
+    return F.concat(hhmmss(start, offset_s), F.lit("_"), hhmmss(end, offset_s))
 
 
 def folder_day(year="year", month="month", day="day") -> Column:
