@@ -137,6 +137,40 @@ def instant_snapshot_to_lake(spark: SparkSession, root: str, lake_root: str | No
     return lake.read_lake(spark, lake_root)
 
 
+# ------------------------------------------------------- live collection
+
+
+def collect_range(spark: SparkSession, root: str, base_url: str, lake_root: str, run_id: int,
+                  fetch=None, parallelism: int = 8) -> DataFrame:
+    """The collector's range mode: ask the metrics server for every valid
+    requested range, slice and collectable definition, keep the answers under
+    the checkpoint folder, upsert their points into the lake (failed units
+    dropped) and return the collection report of the run."""
+    from lakemetrics.sources import metrics_server as MS
+
+    t = Tables(spark, root)
+    requests = MS.range_requests(B.expand_requests(_valid(spark, root), t.metric_definitions))
+    answers = lake.stage(MS.fetch_answers(requests, base_url, run_id, fetch=fetch, parallelism=parallelism),
+                         "range-answers")
+    lake.upsert_range(R.range_records(answers).select(*LAKE_COLUMNS), lake_root)
+    return R.collection_report(R.classify_responses(answers))
+
+
+def collect_instant(spark: SparkSession, root: str, base_url: str, at, lake_root: str, run_id: int,
+                    fetch=None, parallelism: int = 8) -> DataFrame:
+    """The collector's instant mode: ask for every configured proxy and
+    definition at ``at`` and store the run's snapshot of the day per proxy in
+    a snapshot lake (a root of its own).  Returns the collection report."""
+    from lakemetrics.sources import metrics_server as MS
+
+    t = Tables(spark, root)
+    requests = MS.instant_requests(t.api_proxies, t.metric_definitions, at)
+    answers = lake.stage(MS.fetch_answers(requests, base_url, run_id, fetch=fetch, parallelism=parallelism),
+                         "instant-answers")
+    lake.write_snapshot(R.snapshot_records(answers).select(*LAKE_COLUMNS), lake_root)
+    return R.collection_report(R.classify_responses(answers))
+
+
 # Reference statements for DuckDB over the tables registered under their names.
 
 _UTC = "make_timestamp(epoch_us({}))"
