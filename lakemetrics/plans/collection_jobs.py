@@ -186,3 +186,63 @@ SLICE_LABEL_SQL = f"""
 SELECT DISTINCT slice_start, slice_end,
   strftime({_UTC.format('slice_start')}, '%H%M%S') || '_' || strftime({_UTC.format('slice_end')}, '%H%M%S') AS label
 FROM query_responses WHERE kind = 'range'"""
+
+CLASSIFY_RESPONSES_SQL = """
+WITH p AS (
+  SELECT request_id, kind, http_status, body, error,
+    body IS NOT NULL AND json_valid(body) AS valid,
+    CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_extract_string(body, '$.status') END AS st,
+    CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_extract_string(body, '$.data.resultType') END AS rt,
+    CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_extract(body, '$.data.result') END AS res,
+    CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_extract(body, '$.warnings') END AS warn,
+    CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_extract_string(body, '$.error') END AS err
+  FROM query_responses),
+c AS (
+  SELECT *,
+    http_status IS DISTINCT FROM 200 OR NOT valid OR st IS DISTINCT FROM 'success' AS failed,
+    (kind = 'range' AND rt = 'matrix') OR (kind = 'instant' AND rt IN ('vector', 'matrix')) AS accepted,
+    coalesce(json_array_length(res), 0) AS n_series_raw,
+    CASE WHEN rt = 'vector' THEN coalesce(json_array_length(res), 0)
+         WHEN rt = 'matrix' THEN coalesce(list_sum(list_transform(
+           CAST(json_extract(res, '$[*].values') AS JSON[]), lambda v: coalesce(json_array_length(v), 0))), 0)
+         ELSE 0 END AS n_points_raw
+  FROM p)
+SELECT request_id,
+  CASE WHEN failed THEN 'error' WHEN NOT accepted THEN 'unsupported'
+       WHEN n_points_raw = 0 THEN 'empty' ELSE 'ok' END AS status,
+  CAST(CASE WHEN NOT failed AND accepted THEN n_series_raw ELSE 0 END AS INTEGER) AS n_series,
+  CAST(CASE WHEN NOT failed AND accepted THEN n_points_raw ELSE 0 END AS INTEGER) AS n_points,
+  CAST(coalesce(json_array_length(warn), 0) AS INTEGER) AS n_warnings,
+  coalesce(error, CASE WHEN st = 'error' THEN err END) AS error_text
+FROM c"""
+
+_SUCCESS_BODIES_SQL = """
+  SELECT request_id, app, metric_name, body FROM query_responses
+  WHERE body IS NOT NULL AND json_valid(body) AND json_extract_string(body, '$.status') = 'success'
+    AND json_extract_string(body, '$.data.resultType') = '{}'"""
+
+# Point time: epoch seconds cut to whole milliseconds through a decimal.
+_POINT_TS_SQL = "make_timestamp(CAST(floor(CAST(json_extract_string({p}, '$[0]') AS DECIMAL(38, 9)) * 1000) AS BIGINT) * 1000)"
+_POINT_VALUE_SQL = "TRY_CAST(json_extract_string({p}, '$[1]') AS DOUBLE)"
+_ENTRY_LABELS_SQL = (
+    "coalesce(list_sort(map_entries(CAST(json_extract({m}, '$.metric') AS MAP(VARCHAR, VARCHAR)))), [])"
+)
+
+DECODE_VECTOR_SQL = f"""
+WITH ok AS ({_SUCCESS_BODIES_SQL.format('vector')}),
+e AS (SELECT request_id, app, metric_name, unnest(CAST(json_extract(body, '$.data.result') AS JSON[])) AS entry FROM ok)
+SELECT request_id, app, metric_name,
+  {_POINT_TS_SQL.format(p="json_extract(entry, '$.value')")} AS timestamp,
+  {_POINT_VALUE_SQL.format(p="json_extract(entry, '$.value')")} AS value,
+  {_ENTRY_LABELS_SQL.format(m='entry')} AS labels
+FROM e"""
+
+DECODE_MATRIX_SQL = f"""
+WITH ok AS ({_SUCCESS_BODIES_SQL.format('matrix')}),
+e AS (SELECT request_id, app, metric_name, unnest(CAST(json_extract(body, '$.data.result') AS JSON[])) AS entry FROM ok),
+p AS (SELECT request_id, app, metric_name, entry, unnest(CAST(json_extract(entry, '$.values') AS JSON[])) AS pt FROM e)
+SELECT request_id, app, metric_name,
+  {_POINT_TS_SQL.format(p='pt')} AS timestamp,
+  {_POINT_VALUE_SQL.format(p='pt')} AS value,
+  {_ENTRY_LABELS_SQL.format(m='entry')} AS labels
+FROM p"""

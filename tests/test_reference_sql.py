@@ -1,4 +1,4 @@
-"""Each series, report and key job against its brute-force SQL statement, run by DuckDB over
+"""Each series, report, key and answer-decoding job against its brute-force SQL statement, run by DuckDB over
 the same tables (the small size and the copy with odd rows)."""
 
 import os
@@ -51,6 +51,9 @@ PAIRS = {
     "path_keys": (RJ.path_keys, RJ.PATH_KEYS_SQL),
     "partition_keys": (C.partition_keys, C.PARTITION_KEYS_SQL),
     "slice_label": (C.slice_label, C.SLICE_LABEL_SQL),
+    "classify_responses": (C.classify_responses, C.CLASSIFY_RESPONSES_SQL),
+    "decode_vector": (C.decode_vector, C.DECODE_VECTOR_SQL),
+    "decode_matrix": (C.decode_matrix, C.DECODE_MATRIX_SQL),
 }
 
 
