@@ -246,3 +246,44 @@ SELECT request_id, app, metric_name,
   {_POINT_VALUE_SQL.format(p='pt')} AS value,
   {_ENTRY_LABELS_SQL.format(m='entry')} AS labels
 FROM p"""
+
+DROP_FAILED_UNITS_SQL = f"""
+WITH c AS ({CLASSIFY_RESPONSES_SQL}),
+q AS (SELECT r.request_id, r.run_id, r.app, r.metric_name, r.slice_start, c.status
+      FROM query_responses r JOIN c USING (request_id)),
+bad AS (SELECT DISTINCT run_id, app, slice_start FROM q WHERE status IN ('error', 'unsupported'))
+SELECT request_id, run_id, app, metric_name, slice_start FROM q
+WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.run_id = q.run_id AND b.app = q.app AND b.slice_start = q.slice_start)"""
+
+COLLECTION_REPORT_SQL = f"""
+WITH c AS ({CLASSIFY_RESPONSES_SQL})
+SELECT r.run_id, r.app, r.slice_start,
+  CASE WHEN bool_or(c.status IN ('error', 'unsupported')) THEN 'failed' ELSE 'ok' END AS status,
+  count(*) AS n_requests,
+  CAST(sum(CASE WHEN c.status = 'ok' THEN c.n_points ELSE 0 END) AS BIGINT) AS n_points,
+  CAST(sum(CASE WHEN c.status = 'ok' THEN c.n_warnings ELSE 0 END) AS BIGINT) AS n_warnings,
+  list_sort(list_distinct(list(c.error_text))) AS errors,
+  max(r.elapsed_ms) AS elapsed_ms
+FROM query_responses r JOIN c USING (request_id)
+GROUP BY r.run_id, r.app, r.slice_start"""
+
+RENDER_QUERIES_SQL = r"""
+SELECT p.app, d.metric_name,
+  replace(d.query, '%s', replace(replace(p.app, '\', '\\'), '"', '\"')) AS query
+FROM api_proxies p CROSS JOIN (SELECT DISTINCT metric_name, query FROM metric_definitions) d"""
+
+_RECORD_PARTS_SQL = """
+  strftime(timestamp, '%Y-%m-%d') AS date, strftime(timestamp, '%Y') AS year,
+  strftime(timestamp, '%m') AS month, strftime(timestamp, '%d') AS day"""
+
+TO_RECORDS_SQL = f"""
+WITH pts AS (
+  SELECT * FROM ({DECODE_VECTOR_SQL})
+  UNION ALL
+  SELECT * FROM ({DECODE_MATRIX_SQL})),
+ok AS (SELECT pts.* FROM pts JOIN query_responses r USING (request_id) WHERE r.http_status = 200)
+SELECT request_id, timestamp, metric_name, value,
+  coalesce(list_filter(labels, lambda e: e.key = 'apiproxy')[1].value,
+           list_filter(labels, lambda e: e.key = 'app')[1].value, '') AS api_proxy,
+  labels, {_RECORD_PARTS_SQL}, app
+FROM ok"""

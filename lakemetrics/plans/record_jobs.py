@@ -443,3 +443,31 @@ SELECT path,
   regexp_extract(path, '[^/]*$') AS file,
   suffix(regexp_extract(path, '[^/]*$'), '.parquet') AS is_parquet
 FROM lake_files"""
+
+MERGE_SLICES_SQL = """
+SELECT app, metric_name, list_sort(labels) AS labels, timestamp, max(value) AS value,
+  max(api_proxy) AS api_proxy, max(date) AS date, count(*) AS n_copies
+FROM metric_records GROUP BY app, metric_name, list_sort(labels), timestamp"""
+
+LAKE_HOUR_GAPS_SQL = r"""
+WITH r AS (
+  SELECT app, metric_name, epoch_ms(timestamp) AS ms FROM metric_records
+  WHERE regexp_extract(file_path, '[^/]*$') LIKE 'metrics\_%' ESCAPE '\'
+    AND metric_name IN ('request_count', 'error_count')),
+b AS (
+  SELECT app, metric_name, CAST(ceil(min(ms) / 3600000) AS BIGINT) * 3600000 AS h0,
+    CAST(floor(max(ms) / 3600000) AS BIGINT) * 3600000 AS h1
+  FROM r GROUP BY app, metric_name),
+hours AS (SELECT app, metric_name, unnest(range(h0, h1 + 1, 3600000)) AS ms FROM b WHERE h0 <= h1),
+stored AS (SELECT DISTINCT app, metric_name, ms FROM r WHERE ms % 3600000 = 0)
+SELECT app, metric_name, make_timestamp(ms * 1000) AS timestamp FROM hours h
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.app = h.app AND s.metric_name = h.metric_name AND s.ms = h.ms)"""
+
+PAGE_COUNT_SQL = f"""
+WITH n AS (
+  SELECT count(*) AS total_rows FROM metric_records
+  WHERE metric_name = 'request_count' AND app = 'checkout-gateway-v2'
+    AND {_FOLDER_DAY_SQL} BETWEEN DATE '2026-03-10' AND DATE '2026-03-16')
+SELECT CAST(s.page_size AS INTEGER) AS page_size, n.total_rows,
+  CAST(greatest(1, ceil(n.total_rows / s.page_size)) AS BIGINT) AS total_pages
+FROM (VALUES (10), (25), (50), (100)) s(page_size) CROSS JOIN n"""

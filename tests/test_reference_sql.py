@@ -54,6 +54,13 @@ PAIRS = {
     "classify_responses": (C.classify_responses, C.CLASSIFY_RESPONSES_SQL),
     "decode_vector": (C.decode_vector, C.DECODE_VECTOR_SQL),
     "decode_matrix": (C.decode_matrix, C.DECODE_MATRIX_SQL),
+    "drop_failed_units": (C.drop_failed_units, C.DROP_FAILED_UNITS_SQL),
+    "collection_report": (C.collection_report, C.COLLECTION_REPORT_SQL),
+    "render_queries": (C.render_queries, C.RENDER_QUERIES_SQL),
+    "to_records": (C.to_records_job, C.TO_RECORDS_SQL),
+    "merge_slices": (RJ.merge_slices, RJ.MERGE_SLICES_SQL),
+    "lake_hour_gaps": (RJ.lake_hour_gaps, RJ.LAKE_HOUR_GAPS_SQL),
+    "page_count": (RJ.page_count, RJ.PAGE_COUNT_SQL),
 }
 
 
