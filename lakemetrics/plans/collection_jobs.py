@@ -287,3 +287,116 @@ SELECT request_id, timestamp, metric_name, value,
            list_filter(labels, lambda e: e.key = 'app')[1].value, '') AS api_proxy,
   labels, {_RECORD_PARTS_SQL}, app
 FROM ok"""
+
+
+def _rfc3339_us_sql(c: str) -> str:
+    """Epoch microseconds of exact RFC 3339 text in column ``c``, else NULL
+    (wrong form, or no such day, hour, minute, second or offset)."""
+    frac = f"coalesce(CAST(floor(CAST('0' || nullif(regexp_extract({c}, '(\\.\\d+)', 1), '') AS DECIMAL(38, 9)) * 1000000) AS BIGINT), 0)"
+    sign = f"CASE WHEN substr(right({c}, 6), 1, 1) = '-' THEN -1 ELSE 1 END"
+    offset = (f"CASE WHEN right({c}, 1) = 'Z' THEN 0 ELSE {sign} * (CAST(substr(right({c}, 5), 1, 2) AS BIGINT) * 3600 "
+              f"+ CAST(right({c}, 2) AS BIGINT) * 60) * 1000000 END")
+    return f"""CASE WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?(Z|[+-]\\d{{2}}:\\d{{2}})$')
+    AND TRY_CAST(substr({c}, 1, 10) AS DATE) IS NOT NULL
+    AND CAST(substr({c}, 12, 2) AS INTEGER) < 24 AND CAST(substr({c}, 15, 2) AS INTEGER) < 60
+    AND CAST(substr({c}, 18, 2) AS INTEGER) < 60
+    AND (right({c}, 1) = 'Z' OR (CAST(substr(right({c}, 5), 1, 2) AS INTEGER) <= 18 AND CAST(right({c}, 2) AS INTEGER) < 60))
+  THEN epoch_us(CAST(TRY_CAST(substr({c}, 1, 10) AS DATE) AS TIMESTAMP))
+    + CAST(substr({c}, 12, 2) AS BIGINT) * 3600000000 + CAST(substr({c}, 15, 2) AS BIGINT) * 60000000
+    + CAST(substr({c}, 18, 2) AS BIGINT) * 1000000 + {frac} - {offset}
+  END"""
+
+
+_STEP_COUNT_SQL = "TRY_CAST(regexp_extract(step_text, '^(\\d+)', 1) AS BIGINT)"
+_STEP_UNIT_SQL = ("CASE regexp_extract(step_text, '([smhd])$', 1) WHEN 's' THEN 1000 WHEN 'm' THEN 60000 "
+                  "WHEN 'h' THEN 3600000 ELSE 86400000 END")
+
+_PARSED_SQL = f"""
+WITH p AS (
+  SELECT range_id, app, start_text, end_text, step_text,
+    {_rfc3339_us_sql('start_text')} AS s_us,
+    {_rfc3339_us_sql('end_text')} AS e_us,
+    CASE WHEN step_text IS NULL THEN 3600000
+         WHEN regexp_matches(step_text, '^(\\d+)([smhd])$') AND {_STEP_COUNT_SQL} > 0
+         THEN TRY_CAST(CAST({_STEP_COUNT_SQL} AS HUGEINT) * {_STEP_UNIT_SQL} AS BIGINT) END AS step_ms
+  FROM backfill_ranges),
+r AS (
+  SELECT *, CASE WHEN s_us IS NULL THEN 'bad_start' WHEN end_text IS NULL THEN 'missing_end'
+    WHEN e_us IS NULL THEN 'bad_end' WHEN step_ms IS NULL THEN 'bad_step'
+    WHEN s_us >= e_us THEN 'not_increasing' END AS reason
+  FROM p)
+SELECT range_id, app, make_timestamp(s_us) AS start_ts, make_timestamp(e_us) AS end_ts, step_ms,
+  reason IS NULL AS valid, reason, start_text, s_us, e_us
+FROM r"""
+
+_VALID_SQL = f"""
+  SELECT range_id, app, start_text, step_ms,
+    CAST(floor(s_us / 1000) AS BIGINT) AS s_ms, CAST(floor(e_us / 1000) AS BIGINT) AS e_ms,
+    CASE WHEN right(start_text, 1) = 'Z' THEN 0 ELSE
+      (CASE WHEN substr(right(start_text, 6), 1, 1) = '-' THEN -1 ELSE 1 END)
+      * (CAST(substr(right(start_text, 5), 1, 2) AS BIGINT) * 3600 + CAST(right(start_text, 2) AS BIGINT) * 60) END AS off_s
+  FROM ({_PARSED_SQL}) WHERE valid"""
+
+PARSE_BACKFILL_RANGES_SQL = f"""
+SELECT range_id, app, start_ts, end_ts, step_ms, valid, reason FROM ({_PARSED_SQL})"""
+
+_HHMMSS_SQL = ("lpad(CAST((({m} // 1000 + {o}) % 86400 + 86400) % 86400 // 3600 AS VARCHAR), 2, '0') || "
+               "lpad(CAST((({m} // 1000 + {o}) % 86400 + 86400) % 86400 % 3600 // 60 AS VARCHAR), 2, '0') || "
+               "lpad(CAST((({m} // 1000 + {o}) % 86400 + 86400) % 86400 % 60 AS VARCHAR), 2, '0')")
+
+_SLICES_SQL = f"""
+WITH v AS ({_VALID_SQL}),
+n AS (SELECT *, CAST(ceil((e_ms - s_ms) / 21600000.0) AS BIGINT) AS n_slices FROM v),
+k AS (SELECT *, unnest(range(0, n_slices)) AS slice_no FROM n),
+s AS (SELECT *, s_ms + slice_no * 21600000 AS a_ms, least(s_ms + slice_no * 21600000 + 21600000, e_ms) AS b_ms FROM k)
+SELECT range_id, CAST(slice_no AS INTEGER) AS slice_no, make_timestamp(a_ms * 1000) AS slice_start,
+  make_timestamp(b_ms * 1000) AS slice_end,
+  {_HHMMSS_SQL.format(m='a_ms', o='off_s')} || '_' || {_HHMMSS_SQL.format(m='b_ms', o='off_s')} AS slice_label,
+  app
+FROM s"""
+
+TIME_SLICES_SQL = f"""
+SELECT range_id, slice_no, slice_start, slice_end, slice_label FROM ({_SLICES_SQL})"""
+
+_GRID_SQL = f"""
+WITH v AS ({_VALID_SQL}),
+k AS (SELECT *, unnest(range(0, (e_ms - s_ms) // step_ms + 1)) AS k,
+        CAST(ceil((e_ms - s_ms) / 21600000.0) AS BIGINT) AS n_slices FROM v)
+SELECT range_id, make_timestamp((s_ms + k * step_ms) * 1000) AS timestamp,
+  CAST(least((k * step_ms) // 21600000, n_slices - 1) AS INTEGER) AS slice_no, app, step_ms
+FROM k"""
+
+STEP_GRID_SQL = f"""
+SELECT range_id, timestamp, slice_no FROM ({_GRID_SQL})"""
+
+DATE_SPINE_SQL = f"""
+WITH v AS ({_VALID_SQL})
+SELECT range_id, CAST(unnest(range(CAST(to_timestamp(0) AS DATE) + CAST(floor(s_ms / 86400000) AS INTEGER),
+  CAST(to_timestamp(0) AS DATE) + CAST(floor(e_ms / 86400000) AS INTEGER) + 1, INTERVAL 1 DAY)) AS DATE) AS day
+FROM v"""
+
+MISSING_UNITS_SQL = f"""
+WITH sl AS ({_SLICES_SQL}),
+c AS ({CLASSIFY_RESPONSES_SQL}),
+u AS (
+  SELECT r.range_id, r.run_id, r.app, r.slice_start, bool_or(c.status IN ('error', 'unsupported')) AS bad
+  FROM query_responses r JOIN c USING (request_id) WHERE r.kind = 'range'
+  GROUP BY r.range_id, r.run_id, r.app, r.slice_start),
+ps AS (
+  SELECT range_id, slice_start, bool_and(bad) AS all_bad, count(DISTINCT run_id) AS n_runs
+  FROM u GROUP BY range_id, slice_start)
+SELECT sl.range_id, sl.slice_start, sl.slice_end, sl.app,
+  CASE WHEN ps.all_bad IS NULL THEN 'never_requested' WHEN ps.all_bad THEN 'failed' ELSE 'collected' END AS status,
+  coalesce(ps.n_runs, 0) AS n_runs
+FROM sl LEFT JOIN ps ON ps.range_id = sl.range_id AND ps.slice_start = sl.slice_start"""
+
+EXPAND_REQUESTS_SQL = rf"""
+WITH sl AS ({_SLICES_SQL}),
+g AS ({_GRID_SQL}),
+o AS (SELECT range_id, slice_no, min(timestamp) AS eval_start, max(timestamp) AS eval_end, any_value(step_ms) AS step_ms
+      FROM g GROUP BY range_id, slice_no),
+d AS (SELECT DISTINCT metric_name, query FROM metric_definitions)
+SELECT sl.range_id, sl.slice_no, sl.app, d.metric_name,
+  replace(d.query, '%s', replace(replace(sl.app, '\', '\\'), '"', '\"')) AS query,
+  sl.slice_start, sl.slice_end, o.eval_start, o.eval_end, o.step_ms
+FROM sl JOIN o USING (range_id, slice_no) CROSS JOIN d"""

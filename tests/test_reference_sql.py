@@ -58,6 +58,12 @@ PAIRS = {
     "collection_report": (C.collection_report, C.COLLECTION_REPORT_SQL),
     "render_queries": (C.render_queries, C.RENDER_QUERIES_SQL),
     "to_records": (C.to_records_job, C.TO_RECORDS_SQL),
+    "parse_backfill_ranges": (C.parse_backfill_ranges, C.PARSE_BACKFILL_RANGES_SQL),
+    "time_slices": (C.time_slices, C.TIME_SLICES_SQL),
+    "step_grid": (C.step_grid, C.STEP_GRID_SQL),
+    "date_spine": (C.date_spine, C.DATE_SPINE_SQL),
+    "missing_units": (C.missing_units, C.MISSING_UNITS_SQL),
+    "expand_requests": (C.expand_requests, C.EXPAND_REQUESTS_SQL),
     "merge_slices": (RJ.merge_slices, RJ.MERGE_SLICES_SQL),
     "lake_hour_gaps": (RJ.lake_hour_gaps, RJ.LAKE_HOUR_GAPS_SQL),
     "page_count": (RJ.page_count, RJ.PAGE_COUNT_SQL),
