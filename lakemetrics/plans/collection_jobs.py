@@ -400,3 +400,14 @@ SELECT sl.range_id, sl.slice_no, sl.app, d.metric_name,
   replace(d.query, '%s', replace(replace(sl.app, '\', '\\'), '"', '\"')) AS query,
   sl.slice_start, sl.slice_end, o.eval_start, o.eval_end, o.step_ms
 FROM sl JOIN o USING (range_id, slice_no) CROSS JOIN d"""
+
+VALIDATE_DEFINITIONS_SQL = """
+WITH d AS (
+  SELECT metric_name, query, labels, source_metric, proxy_label, window_s, agg, by_labels, count(*) AS n_copies
+  FROM metric_definitions GROUP BY ALL)
+SELECT metric_name, query, n_copies,
+  CAST((length(query) - length(replace(query, '%s', ''))) // 2 AS INTEGER) AS n_placeholders,
+  CASE WHEN source_metric IS NULL OR agg IS NULL THEN 'unsupported'
+       WHEN proxy_label IS NULL THEN 'no_proxy' ELSE 'ok' END AS status,
+  count(*) OVER (PARTITION BY metric_name) > 1 AS name_clash
+FROM d"""

@@ -217,13 +217,15 @@ def run_lake_report(records: DataFrame, today=TODAY, last_days: int = 7, api_pro
 
 
 def lake_report(spark: SparkSession, root: str, today: str = TODAY, last_days: int = 7,
-                api_proxy: str = "", metric: str = "request_count") -> DataFrame:
-    """The query script's selected rows, in timestamp order."""
-    rec = _records(spark, root)
-    days = R.filter_last_days(rec, last_days, today)
-    return R.project_records(R.filter_records(days, api_proxy, metric)).orderBy(
-        "timestamp", "api_proxy", "value"
-    )
+                api_proxy: str = "", metric: str = "request_count", csv_path: str | None = None) -> DataFrame:
+    """Run the query script (selection, CSV export, preview and the summary
+    reports whose metric occurs) and return the selected rows in timestamp
+    order."""
+    from lakemetrics.session import work_dir
+
+    csv_path = csv_path or work_dir(spark, "lake-report-csv")
+    report = run_lake_report(_records(spark, root), today, last_days, api_proxy, metric, csv_path)
+    return report.selection.orderBy("timestamp", "api_proxy", "value")
 
 
 def export_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -232,7 +234,8 @@ def export_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     from lakemetrics.session import work_dir
 
     out = out or work_dir(spark, "export-csv")
-    rows = lake_report(spark, root)
+    rec = _records(spark, root)
+    rows = R.project_records(R.filter_records(R.filter_last_days(rec, 7, TODAY), "", "request_count"))
     schema = RECORD.__class__([f for f in RECORD.fields if f.name != "labels"])
     if not lake.export_csv(rows, out, order=("timestamp", "api_proxy", "value")):
         return spark.createDataFrame([], schema)
@@ -471,3 +474,65 @@ WITH n AS (
 SELECT CAST(s.page_size AS INTEGER) AS page_size, n.total_rows,
   CAST(greatest(1, ceil(n.total_rows / s.page_size)) AS BIGINT) AS total_pages
 FROM (VALUES (10), (25), (50), (100)) s(page_size) CROSS JOIN n"""
+
+GATE_REPORTS_SQL = f"""
+WITH sel AS (
+  SELECT DISTINCT metric_name FROM metric_records
+  WHERE api_proxy = 'checkout-gateway-v2' AND {_FOLDER_DAY_SQL} BETWEEN DATE '2026-03-21' AND DATE '2026-03-28'),
+r AS (SELECT * FROM (VALUES ('total_requests', 'request_count'), ('avg_response_time', 'response_time'),
+                            ('error_counts', 'error_count')) v(report, metric)),
+n AS (SELECT metric_name, count(*) AS n FROM metric_records GROUP BY metric_name)
+SELECT r.report, r.metric IN (SELECT metric_name FROM sel) AS runs,
+  CASE WHEN r.metric IN (SELECT metric_name FROM sel) THEN coalesce(n.n, 0) ELSE 0 END AS n_rows
+FROM r LEFT JOIN n ON n.metric_name = r.metric"""
+
+DASHBOARD_REFRESH_SQL = """
+WITH apps AS (SELECT DISTINCT app FROM metric_records ORDER BY app LIMIT 3),
+per_ts AS (
+  SELECT date, api_proxy, timestamp, sum(value) AS s FROM metric_records
+  WHERE metric_name = 'request_count' AND app IN (SELECT app FROM apps) GROUP BY ALL)
+SELECT date, api_proxy, sum(s) AS total_requests, max(s) AS max_requests FROM per_ts GROUP BY date, api_proxy"""
+
+_KEY_SQL = ("CASE WHEN regexp_matches({p}, '(^|/){k}=[^/]*/') "
+            "THEN regexp_extract({p}, '(?:^|/){k}=([^/]*)/', 1) END")
+
+
+def _audit_keys_sql(p: str) -> str:
+    y, m, d, a = (_KEY_SQL.format(p=p, k=k) for k in ("year", "month", "day", "app"))
+    date = f"CASE WHEN ({y}) IS NOT NULL AND ({m}) IS NOT NULL AND ({d}) IS NOT NULL THEN ({y}) || '-' || ({m}) || '-' || ({d}) END"
+    return f"{date} AS date, {a} AS app"
+
+
+LAKE_AUDIT_SQL = f"""
+WITH n AS (SELECT file_path AS path, count(*) AS n_rows FROM metric_records GROUP BY file_path),
+f AS (
+  SELECT l.path, {_audit_keys_sql('l.path')}, regexp_extract(l.path, '[^/]*$') AS file,
+    coalesce(n.n_rows, 0) AS n_rows
+  FROM lake_files l LEFT JOIN n ON n.path = l.path),
+folders AS (
+  SELECT regexp_extract(path, '^(.*/app=[^/]*)/[^/]*$', 1) AS folder, bool_or(suffix(path, '.parquet')) AS has_pq
+  FROM lake_files GROUP BY 1)
+SELECT path, date, app, file, n_rows,
+  CASE WHEN suffix(file, '.parquet') AND n_rows > 0 THEN 'read'
+       WHEN suffix(file, '.parquet') THEN 'no_rows' ELSE 'skipped' END AS status
+FROM f
+UNION ALL
+SELECT folder AS path, {_audit_keys_sql("folder || '/'")}, CAST(NULL AS VARCHAR) AS file,
+  CAST(0 AS BIGINT) AS n_rows, 'no_parquet' AS status
+FROM folders WHERE folder <> '' AND NOT has_pq"""
+
+COMBINE_FRAMES_SQL = """
+SELECT timestamp, metric_name, value, api_proxy, labels, date FROM metric_records
+WHERE starts_with(regexp_extract(file_path, '[^/]*$'), 'metrics_')
+UNION ALL
+SELECT timestamp, metric_name, value, api_proxy, CAST(NULL AS STRUCT(key VARCHAR, value VARCHAR)[]) AS labels, date
+FROM metric_records WHERE regexp_extract(file_path, '[^/]*$') = 'metrics.parquet'"""
+
+LAKE_REPORT_SQL = f"""
+SELECT timestamp, metric_name, value, api_proxy, date FROM metric_records
+WHERE {_FOLDER_DAY_SQL} BETWEEN DATE '2026-03-21' AND DATE '2026-03-28' AND metric_name = 'request_count'"""
+
+EXPORT_CSV_SQL = LAKE_REPORT_SQL
+
+ORDER_BY_TIME_SQL = """
+SELECT timestamp, metric_name, value, api_proxy, labels, date FROM metric_records"""

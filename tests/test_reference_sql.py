@@ -67,6 +67,14 @@ PAIRS = {
     "merge_slices": (RJ.merge_slices, RJ.MERGE_SLICES_SQL),
     "lake_hour_gaps": (RJ.lake_hour_gaps, RJ.LAKE_HOUR_GAPS_SQL),
     "page_count": (RJ.page_count, RJ.PAGE_COUNT_SQL),
+    "gate_reports": (RJ.gate_reports, RJ.GATE_REPORTS_SQL),
+    "dashboard_refresh": (RJ.dashboard_refresh, RJ.DASHBOARD_REFRESH_SQL),
+    "lake_audit": (RJ.lake_audit, RJ.LAKE_AUDIT_SQL),
+    "combine_frames": (RJ.combine_frames, RJ.COMBINE_FRAMES_SQL),
+    "lake_report": (RJ.lake_report, RJ.LAKE_REPORT_SQL),
+    "export_csv": (RJ.export_csv, RJ.EXPORT_CSV_SQL),
+    "order_by_time": (RJ.order_by_time, RJ.ORDER_BY_TIME_SQL),
+    "validate_definitions": (C.validate_definitions, C.VALIDATE_DEFINITIONS_SQL),
 }
 
 
