@@ -145,6 +145,11 @@ def upsert_range(records: DataFrame, root: str, compression: str = "snappy",
     the partitions it touches.  Re-running with the same records leaves the
     lake unchanged."""
     spark = records.sparkSession
+    if not _fs_exists(spark, root):
+        # Nothing to merge with: the rows go straight to the lake, without
+        # the two staged copies a merge needs.
+        write_encoded(records.select(*LAKE_COLUMNS), root, compression, row_group_bytes)
+        return
     new = stage(records.select(*LAKE_COLUMNS), "upsert-new")
     touched = new.select(*PARTITION_COLUMNS).distinct()
     old = read_lake(spark, root).join(touched, PARTITION_COLUMNS, "left_semi")

@@ -109,6 +109,16 @@ def test_upsert_is_idempotent_and_keeps_other_rows(spark, small):
     assert once != before
 
 
+def test_upsert_into_absent_lake_writes_rows_and_repeats_cleanly(spark, odd):
+    recs = Tables(spark, odd).metric_records.select(*LAKE_COLUMNS)
+    out = tempfile.mkdtemp(prefix="lake-fresh-") + "/lake"
+    lake.upsert_range(recs, out)
+    first = rows_of(lake.read_lake(spark, out))
+    assert first == rows_of(recs)
+    lake.upsert_range(recs, out)
+    assert rows_of(lake.read_lake(spark, out)) == first
+
+
 def test_scan_lake_reads_only_listed_existing_folders(spark, small):
     recs = Tables(spark, small).metric_records.select(*LAKE_COLUMNS)
     out = tempfile.mkdtemp(prefix="lake-scan-")
