@@ -7,10 +7,14 @@ order, so every operator works on the key-sorted list (``sorted_labels``).
 Windowed evaluation avoids a range join.  Samples are first summarised per
 series into buckets of ``g = gcd(window, step)`` milliseconds aligned on the
 grid; each bucket then belongs to a known, contiguous run of grid instants, so
-one bounded ``explode`` replaces the join.  The buckets are computed after a
-single shuffle that clusters rows by series, which every later aggregation
-reuses; only the final cross-series sums shuffle again, on tiny partial
-aggregates.
+one bounded ``explode`` replaces the join.
+
+Raw samples are shuffled once, on (series, bucket), never on the series alone:
+a series that carries a large share of all rows still spreads over as many
+tasks as it has buckets.  Steps that need a series' whole history in time
+order (reset detection) run inside each bucket and are stitched across
+bucket edges on the per-bucket summaries, whose size is bounded by the time
+range, not by the traffic.
 """
 
 from __future__ import annotations
@@ -75,16 +79,55 @@ def conflicting_samples(cleaned: DataFrame) -> DataFrame:
     return cleaned.where("conflict")
 
 
-def _dedup_for_evaluation(samples: DataFrame) -> DataFrame:
-    """NaN dropped, one (largest) value per series and millisecond; rows are
-    clustered by series so later per-series steps add no shuffle."""
+def _dedup_for_evaluation(samples: DataFrame, bucket_ms: int, origin_ms: int = 0) -> DataFrame:
+    """NaN dropped, one (largest) value per series and millisecond, with the
+    bucket index ``j`` of each sample (buckets ``(origin + (j-1)*g, origin + j*g]``).
+
+    Rows are clustered by (series, bucket) so later per-bucket steps add no
+    shuffle and one busy series never lands in a single task."""
     s = (
         normalise_series(samples.select("metric", "labels", "ts", "value"))
         .where(~F.isnan("value"))
         .withColumn("ts_ms", T.epoch_ms("ts"))
-        .repartition(*[F.col(c) for c in SERIES])
     )
-    return s.groupBy("metric", "labels", "ts_ms").agg(F.max("value").alias("value"))
+    s = s.withColumn("j", F.ceil((F.col("ts_ms") - F.lit(origin_ms)) / F.lit(bucket_ms)).cast("long"))
+    s = s.repartition(*[F.col(c) for c in SERIES], F.col("j"))
+    return s.groupBy(*SERIES, "j", "ts_ms").agg(F.max("value").alias("value"))
+
+
+def _with_previous(s: DataFrame) -> DataFrame:
+    """Add each sample's predecessor in its series (``previous_ts_ms``,
+    ``previous_value``; null for a series' first sample).
+
+    The predecessor is found inside the sample's bucket; for a bucket's first
+    sample it is the last sample of the series' previous non-empty bucket,
+    found by ordering the per-bucket summaries."""
+    in_bucket = Window.partitionBy(*SERIES, "j").orderBy("ts_ms")
+    s = s.withColumn("previous_ts_ms", F.lag("ts_ms").over(in_bucket)).withColumn(
+        "previous_value", F.lag("value").over(in_bucket)
+    )
+    by_bucket = Window.partitionBy(*SERIES).orderBy("j")
+    edges = (
+        s.groupBy(*SERIES, "j")
+        .agg(F.max(F.struct("ts_ms", "value")).alias("last"))
+        .select(
+            *SERIES,
+            "j",
+            F.lag("last").over(by_bucket).alias("before"),
+        )
+    )
+    return s.join(edges, [*SERIES, "j"], "left").select(
+        *SERIES,
+        "j",
+        "ts_ms",
+        "value",
+        F.coalesce("previous_ts_ms", F.col("before.ts_ms")).alias("previous_ts_ms"),
+        F.coalesce("previous_value", F.col("before.value")).alias("previous_value"),
+    )
+
+
+# Bucket width used when only sample order matters (reset detection).
+HOUR_MS = 3_600_000
 
 
 def select_series(samples: DataFrame, metric: str, matchers: dict | None = None) -> DataFrame:
@@ -102,20 +145,14 @@ def _entry_equals(key: str, value: str):
 
 def counter_resets(samples: DataFrame) -> DataFrame:
     """Every sample strictly lower than its series' previous sample."""
-    s = _dedup_for_evaluation(samples)
-    w = Window.partitionBy(*SERIES).orderBy("ts_ms")
-    return (
-        s.withColumn("previous_ts_ms", F.lag("ts_ms").over(w))
-        .withColumn("previous_value", F.lag("value").over(w))
-        .where(F.col("value") < F.col("previous_value"))
-        .select(
-            "metric",
-            "labels",
-            T.from_epoch_ms("ts_ms").alias("ts"),
-            T.from_epoch_ms("previous_ts_ms").alias("previous_ts"),
-            "previous_value",
-            "value",
-        )
+    s = _with_previous(_dedup_for_evaluation(samples, HOUR_MS))
+    return s.where(F.col("value") < F.col("previous_value")).select(
+        "metric",
+        "labels",
+        T.from_epoch_ms("ts_ms").alias("ts"),
+        T.from_epoch_ms("previous_ts_ms").alias("previous_ts"),
+        "previous_value",
+        "value",
     )
 
 
@@ -150,23 +187,27 @@ def counter_increase(
     edges (by at most half a sample gap when the edge is far, never below zero).
     """
     w_ms = T.duration_ms(window)
-    s = _dedup_for_evaluation(samples)
-    by_series = Window.partitionBy(*SERIES).orderBy("ts_ms")
-    prev = F.lag("value").over(by_series)
+    g, _, _ = _bucket_plan(w_ms, grid)
+    s = _dedup_for_evaluation(samples, g, grid.start_ms)
+    in_bucket = Window.partitionBy(*SERIES, "j").orderBy("ts_ms")
+    prev = F.lag("value").over(in_bucket)
     s = s.withColumn("corr", F.when(F.col("value") < prev, prev).otherwise(F.lit(0.0)))
-    s = s.withColumn("j", _bucket_index(F.col("ts_ms"), grid, w_ms))
-    # Per bucket: count, first and last sample, and reset corrections.  The
-    # correction of a bucket's first sample refers to an earlier sample, so it
-    # is kept apart and dropped again for the first bucket of each window.
+    # Per bucket: count, first and last sample, and the reset corrections
+    # inside the bucket.  The correction of a bucket's first sample refers to
+    # the previous bucket's last sample; it is found on the bucket summaries,
+    # kept apart, and dropped again for the first bucket of each window.
     buckets = s.groupBy(*SERIES, "j").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("ts_ms").alias("t_first"),
         F.min_by("value", "ts_ms").alias("v_first"),
         F.max("ts_ms").alias("t_last"),
         F.max_by("value", "ts_ms").alias("v_last"),
-        F.sum("corr").alias("corr_sum"),
-        F.min_by("corr", "ts_ms").alias("corr_first"),
+        F.sum("corr").alias("corr_inside"),
     )
+    before = F.lag("v_last").over(Window.partitionBy(*SERIES).orderBy("j"))
+    buckets = buckets.withColumn(
+        "corr_first", F.when(F.col("v_first") < before, before).otherwise(F.lit(0.0))
+    ).withColumn("corr_sum", F.col("corr_inside") + F.col("corr_first"))
     per_instant = (
         buckets.withColumn("k", F.explode(_instants_of_bucket(F.col("j"), grid, w_ms)))
         .groupBy(*SERIES, "k")
@@ -210,14 +251,20 @@ def latest_value(samples: DataFrame, grid: Grid, lookback=300) -> DataFrame:
     """Each series' latest sample value within ``(t - lookback, t]`` at every
     grid instant; no sample gives no row."""
     w_ms = T.duration_ms(lookback)
-    s = _dedup_for_evaluation(samples).withColumn("j", _bucket_index(F.col("ts_ms"), grid, w_ms))
-    buckets = s.groupBy(*SERIES, "j").agg(
-        F.max("ts_ms").alias("t_last"), F.max_by("value", "ts_ms").alias("v_last")
+    # The latest sample wins; at one millisecond the largest value wins.  Both
+    # steps are plain aggregations, combined map-side before each shuffle.
+    s = (
+        normalise_series(samples.select("metric", "labels", "ts", "value"))
+        .where(~F.isnan("value"))
+        .withColumn("ts_ms", T.epoch_ms("ts"))
+        .withColumn("j", _bucket_index(F.col("ts_ms"), grid, w_ms))
     )
+    buckets = s.groupBy(*SERIES, "j").agg(F.max(F.struct("ts_ms", "value")).alias("last"))
     per_instant = (
         buckets.withColumn("k", F.explode(_instants_of_bucket(F.col("j"), grid, w_ms)))
         .groupBy(*SERIES, "k")
-        .agg(F.max_by("v_last", "t_last").alias("value"))
+        .agg(F.max("last").alias("last"))
+        .select(*SERIES, "k", F.col("last.value").alias("value"))
     )
     t_ms = F.lit(grid.start_ms) + F.col("k") * F.lit(grid.step_ms)
     return per_instant.select("metric", "labels", T.from_epoch_ms(t_ms).alias("timestamp"), "value")
