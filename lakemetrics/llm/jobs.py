@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemetrics.llm import chat_format, exact_dedup, line_dedup, quality_rules, sharding, source_mix
+from lakemetrics.llm import chat_format, exact_dedup, line_dedup, ngram_join, pii, quality_rules, sharding, source_mix
 from lakemetrics.llm.bpe import BpeColumns
 from lakemetrics.llm.text import filled, staged, words
 
@@ -28,6 +28,20 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("sha256").alias("text_sha256"))
 
 
+def find_private(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and spans."""
+    found = pii.find_private(_table(spark, folder, "documents"), pii.CandidateModel(spark))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    certain = F.filter("spans", lambda s: s.kind.isin(*pii.CERTAIN))
+    counts = [F.size(F.filter("spans", lambda s: s.kind == k)).cast("long").alias(f"n_{k}") for k in pii.CERTAIN]
+    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share three quarters of their five-word shingles."""
+    return ngram_join.near_copies(_table(spark, folder, "documents"))
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in shards of nearly equal bytes, through a stored slot map."""
     text = F.encode(filled(F.col("text")), "UTF-8")

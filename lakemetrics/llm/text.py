@@ -35,3 +35,40 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def running_sum(values: Column) -> Column:
+    """Sums of an array of numbers up to and including each element.
+
+    Summed in blocks, because adding to a long array copies it each time."""
+    block = 256
+
+    def add_up(xs: Column) -> Column:
+        none = F.array().cast("array<long>")
+        return F.aggregate(xs, none, lambda sums, x: F.array_append(sums, x + F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0))))
+
+    def all_blocks(xs: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(xs), F.lit(1)), F.lit(block))
+        return F.transform(starts, lambda i: add_up(F.slice(xs, i, F.lit(block))))
+
+    def joined(sums: Column) -> Column:
+        before = add_up(F.transform(sums, lambda s: F.coalesce(F.get(s, F.size(s) - 1), F.lit(0))))
+        return let(before, lambda b: F.flatten(
+            F.transform(sums, lambda s, k: F.transform(s, lambda x: x + F.coalesce(F.get(b, k - 1), F.lit(0))))
+        ))
+
+    return let(let(values, all_blocks), joined)
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """Non-overlapping matches of a pattern, leftmost first, as an array of (start, end,
+    found); code points, end exclusive."""
+    pieces = F.transform(F.split(text, pattern), lambda x: F.length(x).cast("long"))
+
+    def place(found: Column) -> Column:
+        steps = F.zip_with(pieces, found, lambda p, m: p + F.coalesce(F.length(m), F.lit(0)))
+        return let(running_sum(steps), lambda ends: F.transform(
+            found, lambda m, i: F.struct((F.get(ends, i) - F.length(m)).alias("start"), F.get(ends, i).alias("end"), m.alias("found"))
+        ))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
