@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemetrics.llm import exact_dedup, quality_rules, source_mix
+from lakemetrics.llm import exact_dedup, ngram_join, quality_rules, source_mix
 from lakemetrics.llm.bpe import BpeColumns
 from lakemetrics.llm.text import staged, words
 
@@ -26,6 +26,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return exact_dedup.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of documents linked by shared word sequences, leave the one with the smallest identifier."""
+    return ngram_join.drop_near_copies(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Draw the sources by weight; a document drawn twice is there twice."""
     return source_mix.mix(docs, F.size(words(F.col("text"))))
@@ -41,6 +46,7 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("quality rules", keep_quality),
     ("exact copies", drop_exact_copies),
+    ("near copies", drop_near_copies),
     ("source mix", mix_sources),
     ("token ids", encode),
 ]
