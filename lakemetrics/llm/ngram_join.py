@@ -167,11 +167,12 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
 
 
 def _grouped(sets: DataFrame, percent: int, group_sets: int) -> DataFrame:
-    """``sets`` (set_id, shingles) plus group_id and local: the class inside the group."""
+    """``sets`` (set_id, sketch, shingles) in order of their sketches, plus group_id and
+    local: the class inside the group."""
 
     def cut(batches):
         part, turn = TaskContext.get().partitionId() << 32, 0
-        ids, held, total = [], [], 0
+        ids, sketches, held, total = [], [], [], 0
 
         def close():
             group, local = Group(held), list(range(len(held)))
@@ -181,22 +182,25 @@ def _grouped(sets: DataFrame, percent: int, group_sets: int) -> DataFrame:
                     local = [min(near) if x in near else x for x in local]
             return pa.RecordBatch.from_pydict({
                 "group_id": np.full(len(held), part + turn), "set_id": np.array(ids),
-                "local": np.array(ids)[local], "shingles": pa.array(held, pa.list_(pa.int64())),
+                "sketch": np.array(sketches), "local": np.array(ids)[local], "shingles": pa.array(held, pa.list_(pa.int64())),
             })
 
         for batch in batches:
-            for i, s in zip(batch["set_id"].to_numpy(), _lists(batch["shingles"])):
+            for i, k, s in zip(batch["set_id"].to_numpy(), batch["sketch"].to_numpy(), _lists(batch["shingles"])):
                 if held and (len(held) == group_sets or total + len(s) > GROUP_SHINGLES):
                     yield close()
-                    ids, held, total, turn = [], [], 0, turn + 1
+                    ids, sketches, held, total, turn = [], [], [], 0, turn + 1
                 ids.append(i)
+                sketches.append(k)
                 held.append(s)
                 total += len(s)
         if held:
             yield close()
 
     ordered = sets.repartitionByRange("sketch").sortWithinPartitions("sketch", "set_id")
-    return ordered.select("set_id", "shingles").mapInArrow(cut, "group_id long, set_id long, local long, shingles array<long>")
+    return ordered.select("set_id", "sketch", "shingles").mapInArrow(
+        cut, "group_id long, set_id long, sketch long, local long, shingles array<long>"
+    )
 
 
 def _links(sets: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
@@ -304,9 +308,10 @@ def near_copies(
     distinct = crowd.groupBy("set_id").agg(F.first("sketch").alias("sketch"), F.first("shingles").alias("shingles"))
     sets = staged(_grouped(distinct, percent, group_sets), "set-groups")
 
-    # One member of each class that has several looks for the rest of its crowd.
-    first = _weighed(sets, None)
-    links = staged(_links(first, first.where("set_id = class and weight > 1"), percent), "crowd-links")
+    # One member of each class that has several looks for the rest of its crowd, among
+    # other such classes.
+    first = _weighed(sets, None).where("weight > 1")
+    links = staged(_links(first, first.where("set_id = class"), percent), "crowd-links")
     classes = components(links)
 
     # Then every set that still has enough shingles in common with other classes.
@@ -317,7 +322,11 @@ def near_copies(
 
     own = _own_shingles(merged.select("set_id", "class", "shingles"), read_sets, 1.0)
     open_ids = own.where(F.col("own") <= F.col("n") * (100 - percent) / 100).select(F.col("row").alias("set_id"))
-    rest = staged(merged.join(open_ids, "set_id", "left_semi"), "open-sets")
+    # Grouped anew with each class in one place, so that a crowd fills few groups.
+    rest = merged.join(open_ids, "set_id", "left_semi")
+    by_class = rest.withColumn("sketch", F.when(F.col("weight") > 1, F.col("class")).otherwise(F.col("sketch")))
+    regrouped = _grouped(by_class, percent, group_sets).drop("sketch", "local")
+    rest = staged(regrouped.join(merged.select("set_id", "class", "weight"), "set_id"), "open-sets")
     roots = components(links.unionByName(_links(rest, rest, percent)))
 
     named = sets.select("set_id", "local").join(roots, F.col("local") == F.col("node"), "left").select(
