@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemetrics.llm import chat_format, exact_dedup, line_dedup, ngram_join, pii, quality_rules, sharding, source_mix
+from lakemetrics.llm import chat_format, exact_dedup, license_scan, line_dedup, ngram_join, pii, quality_rules, sharding, source_mix
 from lakemetrics.llm.bpe import BpeColumns
 from lakemetrics.llm.text import filled, staged, words
 
@@ -28,6 +28,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("sha256").alias("text_sha256"))
 
 
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence texts and notices in each document, with coverage and span."""
+    return license_scan.find_licenses(_table(spark, folder, "documents"))
+
+
 def find_private(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts and spans."""
     found = pii.find_private(_table(spark, folder, "documents"), pii.CandidateModel(spark))
