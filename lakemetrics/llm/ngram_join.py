@@ -166,9 +166,11 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
 
-def _grouped(sets: DataFrame, percent: int, group_sets: int) -> DataFrame:
+def _grouped(sets: DataFrame, count: int, percent: int, group_sets: int) -> DataFrame:
     """``sets`` (set_id, sketch, shingles) in order of their sketches, plus group_id and
-    local: the class inside the group."""
+    local: the class inside the group.
+
+    ``count`` is about how many there are: every task gets enough of them to fill groups."""
 
     def cut(batches):
         part, turn = TaskContext.get().partitionId() << 32, 0
@@ -197,8 +199,8 @@ def _grouped(sets: DataFrame, percent: int, group_sets: int) -> DataFrame:
         if held:
             yield close()
 
-    ordered = sets.repartitionByRange("sketch").sortWithinPartitions("sketch", "set_id")
-    return ordered.select("set_id", "sketch", "shingles").mapInArrow(
+    ordered = sets.select("set_id", "sketch", "shingles").repartitionByRange("sketch").sortWithinPartitions("sketch", "set_id")
+    return ordered.coalesce(count // (8 * group_sets) + 1).mapInArrow(
         cut, "group_id long, set_id long, sketch long, local long, shingles array<long>"
     )
 
@@ -306,7 +308,7 @@ def near_copies(
         "shared-sets",
     )
     distinct = crowd.groupBy("set_id").agg(F.first("sketch").alias("sketch"), F.first("shingles").alias("shingles"))
-    sets = staged(_grouped(distinct, percent, group_sets), "set-groups")
+    sets = staged(_grouped(distinct, crowd.count(), percent, group_sets), "set-groups")
 
     # One member of each class that has several looks for the rest of its crowd, among
     # other such classes.
@@ -321,11 +323,13 @@ def near_copies(
         return batch["set_id"].to_numpy(), batch["class"].to_numpy(), _lists(batch["shingles"])
 
     own = _own_shingles(merged.select("set_id", "class", "shingles"), read_sets, 1.0)
-    open_ids = own.where(F.col("own") <= F.col("n") * (100 - percent) / 100).select(F.col("row").alias("set_id"))
+    open_ids = staged(
+        own.where(F.col("own") <= F.col("n") * (100 - percent) / 100).select(F.col("row").alias("set_id")), "open-ids"
+    )
     # Grouped anew with each class in one place, so that a crowd fills few groups.
     rest = merged.join(open_ids, "set_id", "left_semi")
     by_class = rest.withColumn("sketch", F.when(F.col("weight") > 1, F.col("class")).otherwise(F.col("sketch")))
-    regrouped = _grouped(by_class, percent, group_sets).drop("sketch", "local")
+    regrouped = _grouped(by_class, open_ids.count(), percent, group_sets).drop("sketch", "local")
     rest = staged(regrouped.join(merged.select("set_id", "class", "weight"), "set_id"), "open-sets")
     roots = components(links.unionByName(_links(rest, rest, percent)))
 
