@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from lakemetrics.functions import labels as L
 from lakemetrics.functions import times as T
 from lakemetrics.operators import series as S
-from lakemetrics.operators.joins import bounded_broadcast
 
 LOOKBACK_S = 300
 PROXY = "proxy"
@@ -38,12 +37,12 @@ def proxy_samples(samples: DataFrame, proxies: DataFrame, metric: str, proxy_lab
                   matchers=()) -> DataFrame:
     """Samples of ``metric`` whose ``proxy_label`` equals a configured proxy
     exactly; the proxy is kept as column ``app``.  The proxy list is a small
-    configuration table, broadcast after a size check."""
+    configuration table."""
     s = S.select_series(samples, metric, dict(matchers)).withColumn(
         "app", L.label_value("labels", proxy_label)
     ).where(F.col("app").isNotNull())
     apps = proxies.select("app").distinct()
-    return s.join(bounded_broadcast(apps), "app", "inner")
+    return s.join(apps, "app", "inner")
 
 
 def evaluate_series(samples: DataFrame, window_s, grid: S.Grid) -> DataFrame:

@@ -78,7 +78,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
     df = df.withColumn("status", status)
     counted = F.col("status").isin(OK, EMPTY)
-    body_error = F.when(F.col("env.status") == "error", F.col("env.error"))
+    body_error = F.when(F.col("status") == ERROR, F.col("env.error"))
     return df.select(
         *responses.columns,
         "status",
@@ -202,8 +202,9 @@ def strict_success(classified: DataFrame, result_types) -> Column:
 def range_records(responses: DataFrame) -> DataFrame:
     """Lake records from saved range answers.
 
-    Every failed answer drops its unit (run, app, slice).  Of the successful
-    answers for one (app, metric, slice), the latest fetched counts.  Points
+    Every failed answer drops its unit (run, app, slice).  Of the runs that answered
+    one (app, metric, slice), the one with the latest answer counts, with all queries
+    that it asked under that name.  Points
     shared by neighbouring slices are stored once, the largest value winning
     (NaN above all)."""
     from lakemetrics.operators.records import to_records
@@ -215,7 +216,15 @@ def range_records(responses: DataFrame) -> DataFrame:
     latest = Window.partitionBy("app", "metric_name", "slice_start").orderBy(
         F.desc("fetched_at"), F.desc("run_id"), F.desc("request_id")
     )
-    chosen = good.withColumn("rk", F.row_number().over(latest)).where(F.col("rk") == 1)
+    asked = Window.partitionBy("app", "metric_name", "slice_start", "run_id", "query").orderBy(
+        F.desc("fetched_at"), F.desc("request_id")
+    )
+    chosen = (
+        good.withColumn("last_run", F.first("run_id").over(latest))
+        .where(F.col("run_id").eqNullSafe(F.col("last_run")))
+        .withColumn("rk", F.row_number().over(asked))
+        .where(F.col("rk") == 1)
+    )
     points = decode_points(chosen, ["app", "metric_name"])
     return dedupe_points(to_records(points))
 

@@ -273,6 +273,8 @@ def latest_value(samples: DataFrame, grid: Grid, lookback=300) -> DataFrame:
 def _group_by_labels(series: DataFrame, by, agg: str, keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     cols = [L.label_value("labels", k).alias(k) for k in by]
+    if agg not in ("sum", "avg"):
+        raise ValueError(f"unknown aggregate {agg!r}; choose sum or avg")
     fn = F.sum if agg == "sum" else F.avg
     return (
         series.select(*keep, "timestamp", *cols, "value")

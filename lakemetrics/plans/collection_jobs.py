@@ -213,7 +213,7 @@ SELECT request_id,
   CAST(CASE WHEN NOT failed AND accepted THEN n_series_raw ELSE 0 END AS INTEGER) AS n_series,
   CAST(CASE WHEN NOT failed AND accepted THEN n_points_raw ELSE 0 END AS INTEGER) AS n_points,
   CAST(coalesce(json_array_length(warn), 0) AS INTEGER) AS n_warnings,
-  coalesce(error, CASE WHEN st = 'error' THEN err END) AS error_text
+  coalesce(error, CASE WHEN failed THEN err END) AS error_text
 FROM c"""
 
 _SUCCESS_BODIES_SQL = """

@@ -46,7 +46,14 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
     an empty lake."""
     if not _fs_exists(spark, root):
         return spark.createDataFrame([], LAKE)
-    return spark.read.schema(LAKE).option("basePath", root).parquet(root).select(*LAKE_COLUMNS)
+    return _read_folders(spark, root, root)
+
+
+def _read_folders(spark: SparkSession, root: str, *folders: str) -> DataFrame:
+    """Rows of some folders of a lake.  An empty app name is stored like a missing
+    one, and reads back as the empty text that it was."""
+    rows = spark.read.schema(LAKE).option("basePath", root).parquet(*folders)
+    return rows.withColumn("app", F.coalesce("app", F.lit(""))).select(*LAKE_COLUMNS)
 
 
 def _folder_texts(n: int, width: int) -> list[str]:
@@ -55,11 +62,10 @@ def _folder_texts(n: int, width: int) -> list[str]:
     return [padded] if padded == str(n) else [padded, str(n)]
 
 
-def partition_folders(spark: SparkSession, root: str, start, end, apps) -> list[str]:
-    """Existing ``year=/month=/day=/app=`` folders of ``root`` for the days
-    ``[start, end]`` and the listed apps.  The candidates are built from the
-    parameters (folder numbers padded or not), so only these folders are ever
-    looked at, however large the lake is."""
+def day_folders(spark: SparkSession, root: str, start, end) -> list[str]:
+    """Existing ``year=/month=/day=`` folders of ``root`` for the days
+    ``[start, end]``.  The candidates are built from the parameters (folder numbers
+    padded or not), so no other day is ever listed, however large the lake is."""
     import datetime as dt
 
     d0, d1 = T.to_date(start), T.to_date(end)
@@ -69,27 +75,24 @@ def partition_folders(spark: SparkSession, root: str, start, end, apps) -> list[
     while d <= d1:
         for mm in _folder_texts(d.month, 2):
             for dd in _folder_texts(d.day, 2):
-                for app in apps:
-                    path = f"{root}/year={d.year}/month={mm}/day={dd}/app={app}"
-                    if _fs_exists(spark, path):
-                        found.append(path)
+                path = f"{root}/year={d.year}/month={mm}/day={dd}"
+                if _fs_exists(spark, path):
+                    found.append(path)
         d += dt.timedelta(days=1)
     return found
 
 
 def scan_lake(spark: SparkSession, roots, start, end, apps) -> DataFrame:
     """Rows of the chosen folder days ``[start, end]`` and app folders of one
-    or more lake roots.  Only folders that exist are opened; folder values stay
-    text ('0815' is not 815).  No matching folder gives an empty frame."""
+    or more lake roots.  Only folders of these days are listed and only those of
+    these apps opened; folder values stay text ('0815' is not 815).  No matching folder gives an empty frame."""
     roots = [roots] if isinstance(roots, str) else list(roots)
     apps = list(apps)
     frames = []
     for root in roots:
-        folders = partition_folders(spark, root, start, end, apps)
+        folders = day_folders(spark, root, start, end)
         if folders:
-            frames.append(
-                spark.read.schema(LAKE).option("basePath", root).parquet(*folders).select(*LAKE_COLUMNS)
-            )
+            frames.append(_read_folders(spark, root, *folders).where(F.col("app").isin(apps)))
     if not frames:
         return spark.createDataFrame([], LAKE)
     out = frames[0]
@@ -142,8 +145,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 def upsert_range(records: DataFrame, root: str, compression: str = "snappy",
                  row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES) -> None:
     """Replace the points ``records`` re-collects and keep every other row of
-    the partitions it touches.  Re-running with the same records leaves the
-    lake unchanged."""
+    the partitions it touches.  Only folders of the touched days are read.
+    Re-running with the same records leaves the lake unchanged."""
     spark = records.sparkSession
     if not _fs_exists(spark, root):
         # Nothing to merge with: the rows go straight to the lake, without
@@ -152,7 +155,9 @@ def upsert_range(records: DataFrame, root: str, compression: str = "snappy",
         return
     new = stage(records.select(*LAKE_COLUMNS), "upsert-new")
     touched = new.select(*PARTITION_COLUMNS).distinct()
-    old = read_lake(spark, root).join(touched, PARTITION_COLUMNS, "left_semi")
+    day = F.concat_ws("-", "year", "month", "day")
+    days = [r[0] for r in touched.select(day).distinct().collect()]
+    old = read_lake(spark, root).where(day.isin(days)).join(touched, PARTITION_COLUMNS, "left_semi")
     kept = old.join(new.select(*POINT_KEY), POINT_KEY, "left_anti")
     merged = stage(kept.select(*LAKE_COLUMNS).unionByName(new), "upsert-merged")
     write_encoded(merged, root, compression, row_group_bytes)
@@ -173,7 +178,9 @@ def empty_partitions(spark: SparkSession, root: str, keys) -> None:
     this job writes with no rows, so a partition whose content was withdrawn
     reads back empty.  Partitions that do not exist are left alone."""
     for year, month, day, app in keys:
-        path = f"{root.rstrip('/')}/year={year}/month={month}/day={day}/app={app}"
+        names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        folder = names.getPartitionPathString("app", app)
+        path = f"{root.rstrip('/')}/year={year}/month={month}/day={day}/{folder}"
         if _fs_exists(spark, path):
             spark.createDataFrame([], RECORD).write.mode("overwrite").parquet(path)
 
@@ -315,6 +322,8 @@ def export_csv(rows: DataFrame, path: str, order=("timestamp",)) -> bool:
         .coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
         .csv(path)
     )
