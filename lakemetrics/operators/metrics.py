@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemetrics.functions import labels as L
@@ -114,6 +114,40 @@ def end_of_day_total(samples, proxies, first_day, last_day) -> DataFrame:
     )
 
 
+def error_share(samples, proxies, grid) -> DataFrame:
+    """Hourly gateway errors per request of every proxy, where both were counted.  No
+    requests give NaN without errors and infinity with some."""
+    source, label = F.col("metric"), "apiproxy"
+    counters = samples.where(source.isin("apigee_error_count", "apigee_request_count"))
+    named = counters.withColumn("app", L.label_value("labels", label))
+    picked = named.join(proxies.select("app").distinct(), "app", "left_semi").drop("app")
+    hourly = S.counter_increase(picked, 3600, grid).withColumn("app", L.label_value("labels", label))
+    sums = hourly.groupBy("app", "timestamp").agg(
+        F.sum(F.when(source == "apigee_error_count", F.col("value"))).alias("errors"),
+        F.sum(F.when(source == "apigee_request_count", F.col("value"))).alias("requests"),
+    )
+    share = (
+        F.when(F.col("requests") != 0, F.try_divide("errors", "requests"))
+        .when(F.col("errors") == 0, F.lit(float("nan")))
+        .otherwise(F.lit(float("inf")))
+    )
+    return sums.where("errors is not null and requests is not null").withColumn("value", share)
+
+
+def traffic_spikes(hourly: DataFrame, factor: float = 2.0, hours: int = 24) -> DataFrame:
+    """Rows of ``hourly`` (app, timestamp, value) at least ``factor`` times the proxy's mean
+    of the ``hours`` before, or at most that part of it.  Missing hours don't count."""
+    hour = F.floor(T.epoch_ms("timestamp") / 3_600_000)
+    before = Window.partitionBy("app").orderBy(hour).rangeBetween(-hours, -1)
+    compared = hourly.select(
+        "app", "timestamp", F.col("value").alias("hour_value"),
+        F.avg("value").over(before).alias("day_mean"), F.count("value").over(before).alias("n_hours"),
+    )
+    value, mean = F.col("hour_value"), F.col("day_mean")
+    change = F.when(value >= factor * mean, "spike").when(value <= mean / factor, "drop")
+    return compared.where("n_hours > 0 and day_mean <> 0").withColumn("change", change).where("change is not null")
+
+
 def specs_from_definitions(definitions: DataFrame) -> list[MetricSpec]:
     """Specs for every distinct definition that can be evaluated over samples
     (it names a source metric, an aggregate and a proxy label).  The definitions

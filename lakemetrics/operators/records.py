@@ -248,6 +248,27 @@ def time_series(records: DataFrame) -> DataFrame:
     )
 
 
+def service_levels(records: DataFrame, proxies: DataFrame) -> DataFrame:
+    """Requests, errors, error share, mean response time and hours covered of every
+    configured proxy on every day that range files hold; silent proxies included."""
+    stored = records.where(F.element_at(F.split("file_path", "/"), -1).startswith("metrics_"))
+    of = lambda metric, column="value": F.when(F.col("metric_name") == metric, F.col(column))
+    daily = merge_slices(stored).groupBy("app", "date").agg(
+        F.sum(of("request_count")).alias("requests"),
+        F.sum(of("error_count")).alias("errors"),
+        F.avg(of("response_time")).alias("avg_response_time_ms"),
+        F.count_distinct(of("request_count", "timestamp")).alias("n_hours"),
+    )
+    owners = proxies.groupBy("app").agg(F.min(F.struct("team", "tier")).alias("owner"))
+    # Configured proxies times calendar days: exactly the rows of the report.
+    calendar = owners.crossJoin(stored.select("date").distinct())
+    return calendar.join(daily, ["app", "date"], "left").select(
+        "app", "date", "owner.team", "owner.tier", "requests", "errors",
+        F.try_divide("errors", "requests").alias("error_share"),
+        "avg_response_time_ms", F.coalesce("n_hours", F.lit(0)).alias("n_hours"),
+    )
+
+
 def available_dates(records: DataFrame) -> DataFrame:
     """Folder days holding rows, newest first."""
     return (

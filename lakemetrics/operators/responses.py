@@ -141,16 +141,12 @@ def decode_matrix(responses: DataFrame, keep=("request_id", "app", "metric_name"
 
 
 def decode_points(classified: DataFrame, keep) -> DataFrame:
-    """Points of already classified answers, vector and matrix alike."""
+    """Points of already classified answers, vector and matrix alike.  A vector entry is
+    read as a series of one point, so every answer is parsed and exploded once."""
     keep = list(keep)
-    v = classified.select(*keep, F.explode("vector").alias("e")).select(
-        *keep,
-        epoch_text_to_ts(F.col("e.value")[0]).alias("timestamp"),
-        value_of(F.col("e.value")[1]).alias("value"),
-        _entries_to_labels(F.col("e.metric")).alias("labels"),
-    )
-    m = (
-        classified.select(*keep, F.explode("matrix").alias("e"))
+    one_point = F.transform("vector", lambda e: F.struct(e["metric"].alias("metric"), F.array(e["value"]).alias("values")))
+    return (
+        classified.select(*keep, F.explode(F.coalesce("matrix", one_point)).alias("e"))
         .select(*keep, F.col("e.metric").alias("metric"), F.explode("e.values").alias("p"))
         .select(
             *keep,
@@ -159,7 +155,6 @@ def decode_points(classified: DataFrame, keep) -> DataFrame:
             _entries_to_labels(F.col("metric")).alias("labels"),
         )
     )
-    return v.unionByName(m)
 
 
 UNIT = ["run_id", "app", "slice_start"]
@@ -229,6 +224,15 @@ def range_records(responses: DataFrame) -> DataFrame:
     return dedupe_points(to_records(points))
 
 
+def collected_records(answers: DataFrame, unit) -> DataFrame:
+    """Lake records of the range answers of one run: all points of every unit without a
+    failure.  Points that slices, ranges or parts of an answer share are stored once."""
+    from lakemetrics.operators.records import to_records
+
+    good = drop_failed_units(classify_responses(answers), unit)
+    return dedupe_points(to_records(decode_points(good, ["app", "metric_name"])))
+
+
 def dedupe_points(records: DataFrame) -> DataFrame:
     """One row per (app, metric, labels, timestamp), largest value kept."""
     return records.groupBy("app", "metric_name", "labels", "timestamp").agg(
@@ -265,3 +269,45 @@ def snapshot_records(responses: DataFrame) -> DataFrame:
         "timestamp", "metric_name", "value", "api_proxy", "labels", "date",
         y, m, d, "app",
     )
+
+
+SLICE = ["range_id", "app", "slice_start"]
+
+
+def recollection_changes(responses: DataFrame) -> DataFrame:
+    """Points that a later successful run of the same slice added, dropped or changed.
+
+    Each run's points are compared with those of the run before it.  Every point is
+    laid once beside its own run and once beside the next, so one aggregation finds all
+    differences without joining the points with themselves."""
+    asked = responses.where((F.col("kind") == "range") & F.col("range_id").isNotNull())
+    c = classify_responses(asked)
+    failed = F.max(F.col("status").isin(ERROR, UNSUPPORTED).cast("int"))
+    units = c.groupBy(*SLICE, "run_id").agg(failed.alias("failed"), F.max("fetched_at").alias("at")).where("failed = 0")
+    order = Window.partitionBy(*SLICE).orderBy("at", "run_id")
+    runs = units.select(
+        *SLICE, "run_id", F.lag("run_id").over(order).alias("before"), F.lead("run_id").over(order).alias("after")
+    ).where("before is not null or after is not null")
+    points = decode_points(c.join(runs, [*SLICE, "run_id"]), [*SLICE, "metric_name", "run_id", "before", "after"])
+    later, earlier = F.col("before").isNotNull(), F.col("after").isNotNull()
+    sides = F.array(
+        F.when(later, F.struct(F.col("run_id").alias("run"), F.lit(True).alias("is_new"))),
+        F.when(earlier, F.struct(F.col("after").alias("run"), F.lit(False).alias("is_new"))),
+    )
+    beside = points.withColumn("side", F.explode(sides)).where("side is not null")
+    compared = beside.groupBy(
+        F.col("side.run").alias("run_id"), *SLICE, "metric_name", "labels", "timestamp"
+    ).agg(
+        F.max(F.when(F.col("side.is_new"), F.col("value"))).alias("new_value"),
+        F.max(F.when(~F.col("side.is_new"), F.col("value"))).alias("old_value"),
+        F.max("side.is_new").alias("in_new"),
+        F.min("side.is_new").alias("only_new"),
+    )
+    change = (
+        F.when(F.col("only_new"), "added")
+        .when(~F.col("in_new"), "dropped")
+        .when(~F.col("new_value").eqNullSafe(F.col("old_value")), "changed")
+    )
+    return compared.withColumn("change", change).where("change is not null").select(
+        "run_id", *SLICE, "metric_name", "labels", "timestamp", "change", "old_value", "new_value"
+    )

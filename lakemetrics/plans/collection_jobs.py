@@ -137,40 +137,67 @@ def instant_snapshot_to_lake(spark: SparkSession, root: str, lake_root: str | No
     return lake.read_lake(spark, lake_root)
 
 
-# ------------------------------------------------------- live collection
+# ------------------------------------------------------------ collection
 
 
-def collect_range(spark: SparkSession, root: str, base_url: str, lake_root: str, run_id: int,
-                  fetch=None, parallelism: int = 8) -> DataFrame:
-    """The collector's range mode: ask the metrics server for every valid
-    requested range, slice and collectable definition, keep the answers under
-    the checkpoint folder, upsert their points into the lake (failed units
-    dropped) and return the collection report of the run."""
+def _ask(spark, root, requests, run_id, base_url, fetch, parallelism) -> DataFrame:
+    """Answers of the server at ``base_url``; without one, of the recorded replies."""
     from lakemetrics.sources import metrics_server as MS
+    from lakemetrics.sources.recorded_replies import recorded_answers
 
-    t = Tables(spark, root)
-    requests = MS.range_requests(B.expand_requests(_valid(spark, root), t.metric_definitions))
-    answers = lake.stage(MS.fetch_answers(requests, base_url, run_id, fetch=fetch, parallelism=parallelism),
-                         "range-answers")
-    lake.upsert_range(R.range_records(answers).select(*LAKE_COLUMNS), lake_root)
-    return R.collection_report(R.classify_responses(answers))
+    if base_url is None:
+        answers = recorded_answers(requests, Tables(spark, root).server_replies, run_id)
+    else:
+        answers = MS.fetch_answers(requests, base_url, run_id, fetch=fetch, parallelism=parallelism)
+    return lake.stage(answers, "answers")
 
 
-def collect_instant(spark: SparkSession, root: str, base_url: str, at, lake_root: str, run_id: int,
-                    fetch=None, parallelism: int = 8) -> DataFrame:
-    """The collector's instant mode: ask for every configured proxy and
-    definition at ``at`` and store the run's snapshot of the day per proxy in
-    a snapshot lake (a root of its own).  Returns the collection report."""
+def collect_range(spark: SparkSession, root: str, base_url: str | None = None, lake_root: str | None = None,
+                  run_id: int = 1, fetch=None, parallelism: int = 8) -> DataFrame:
+    """The collector's range mode: ask for every valid requested range, slice and
+    definition, upsert the points into the lake and return the run's report.  One
+    failed answer discards its unit, which is a slice of one requested range."""
+    from lakemetrics.session import work_dir
     from lakemetrics.sources import metrics_server as MS
 
+    unit = ["run_id", "range_id", "app", "slice_start"]
+    requests = MS.range_requests(B.expand_requests(_valid(spark, root), Tables(spark, root).metric_definitions))
+    answers = _ask(spark, root, requests, run_id, base_url, fetch, parallelism)
+    lake.upsert_range(R.collected_records(answers, unit).select(*LAKE_COLUMNS), lake_root or work_dir(spark, "range-lake"))
+    return R.collection_report(R.classify_responses(answers), unit)
+
+
+def latest_recorded_instant(spark: SparkSession, root: str) -> int:
+    """Epoch ms of the last instant that the recorded server was asked about."""
+    asked = Tables(spark, root).server_replies.where("end_at is null")
+    return asked.agg(F.max(T.epoch_ms("start_at"))).first()[0] or 0
+
+
+def collect_instant(spark: SparkSession, root: str, base_url: str | None = None, at=None,
+                    lake_root: str | None = None, run_id: int = 1, fetch=None, parallelism: int = 8) -> DataFrame:
+    """The collector's instant mode: ask for every configured proxy and definition at
+    ``at`` (default: now, which for recorded replies is their last instant), store the
+    day's snapshot of each proxy in a lake of its own and return the run's report."""
+    import time
+
+    from lakemetrics.session import work_dir
+    from lakemetrics.sources import metrics_server as MS
+
+    if at is None:
+        at = latest_recorded_instant(spark, root) if base_url is None else int(time.time() * 1000)
     t = Tables(spark, root)
     requests = MS.instant_requests(t.api_proxies, t.metric_definitions, at)
-    answers = lake.stage(MS.fetch_answers(requests, base_url, run_id, fetch=fetch, parallelism=parallelism),
-                         "instant-answers")
-    lake.write_snapshot(R.snapshot_records(answers).select(*LAKE_COLUMNS), lake_root)
+    answers = _ask(spark, root, requests, run_id, base_url, fetch, parallelism)
+    records = R.dedupe_points(R.snapshot_records(answers))
+    lake.write_snapshot(records.select(*LAKE_COLUMNS), lake_root or work_dir(spark, "snapshot-lake"))
     return R.collection_report(R.classify_responses(answers))
 
 
+def recollection_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What collecting a slice again changed."""
+    return R.recollection_changes(_responses(spark, root))
+
+
 # Reference statements for DuckDB over the tables registered under their names.
 
 _UTC = "make_timestamp(epoch_us({}))"
@@ -411,3 +438,22 @@ SELECT metric_name, query, n_copies,
        WHEN proxy_label IS NULL THEN 'no_proxy' ELSE 'ok' END AS status,
   count(*) OVER (PARTITION BY metric_name) > 1 AS name_clash
 FROM d"""
+
+RECOLLECTION_CHANGES_SQL = f"""
+WITH c AS ({CLASSIFY_RESPONSES_SQL}),
+q AS (SELECT DISTINCT r.request_id, r.run_id, r.range_id, r.app, r.slice_start, r.fetched_at, c.status
+      FROM query_responses r JOIN c USING (request_id) WHERE r.kind = 'range' AND r.range_id IS NOT NULL),
+u AS (SELECT run_id, range_id, app, slice_start, max(fetched_at) AS last_fetched FROM q GROUP BY ALL
+      HAVING NOT bool_or(status IN ('error', 'unsupported'))),
+n AS (SELECT *, lag(run_id) OVER (PARTITION BY range_id, app, slice_start ORDER BY last_fetched, run_id) AS before FROM u),
+p AS (SELECT q.run_id, q.range_id, q.app, q.slice_start, m.metric_name, m.labels, m.timestamp, max(m.value) AS value
+      FROM q JOIN ({DECODE_MATRIX_SQL}) m ON m.request_id = q.request_id AND m.app = q.app GROUP BY ALL),
+new AS (SELECT n.run_id AS run, p.* EXCLUDE (run_id) FROM n JOIN p USING (run_id, range_id, app, slice_start)
+        WHERE before IS NOT NULL),
+old AS (SELECT n.run_id AS run, p.* EXCLUDE (run_id) FROM n JOIN p
+        ON p.run_id = n.before AND p.range_id = n.range_id AND p.app = n.app AND p.slice_start = n.slice_start)
+SELECT run AS run_id, range_id, app, slice_start, metric_name, labels, timestamp,
+  CASE WHEN old.value IS NULL THEN 'added' WHEN new.value IS NULL THEN 'dropped' ELSE 'changed' END AS change,
+  old.value AS old_value, new.value AS new_value
+FROM new FULL JOIN old USING (run, range_id, app, slice_start, metric_name, labels, timestamp)
+WHERE new.value IS DISTINCT FROM old.value"""

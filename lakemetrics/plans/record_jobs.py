@@ -212,8 +212,8 @@ def run_lake_report(records: DataFrame, today=TODAY, last_days: int = 7, api_pro
     reports = {}
     for name, m in R.REPORT_METRICS.items():
         if m in present:
-            reports[name] = getattr(R, name)(records)
-    return LakeReport(rows, R.preview(rows, 5), csv_path if written else None, reports)
+            reports[name] = lake.stage(getattr(R, name)(records), name)
+    return LakeReport(rows, lake.stage(R.preview(rows, 5), "preview"), csv_path if written else None, reports)
 
 
 def lake_report(spark: SparkSession, root: str, today: str = TODAY, last_days: int = 7,
@@ -277,7 +277,7 @@ class DashboardView:
 def default_dashboard(records: DataFrame, n_proxies: int = 3) -> DashboardView:
     """Every folder day holding rows, and the first apps in code-point order
     among them.  Only these short lists reach the driver."""
-    days = [dt.date.fromisoformat(r[0]) for r in R.available_dates(records).collect()]
+    days = [dt.date(*map(int, r[0].split("-"))) for r in R.available_dates(records).collect()]
     if not days:
         return DashboardView(records, [], [])
     avail = R.available_proxies(records, min(days), max(days))
@@ -286,10 +286,13 @@ def default_dashboard(records: DataFrame, n_proxies: int = 3) -> DashboardView:
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Daily totals and peaks of the default selection."""
+    """Daily totals and peaks of the default selection.  Its overview and first page are
+    stored under the checkpoint folder on the way."""
     view = default_dashboard(_records(spark, root))
+    lake.stage(view.overview(), "dashboard-overview")
     if not view.apps:
         return spark.createDataFrame([], "date string, api_proxy string, total_requests double, max_requests double")
+    lake.stage(view.page(1), "dashboard-page")
     return view.trend()
 
 
@@ -347,6 +350,17 @@ def lake_compaction(spark: SparkSession, root: str, out: str | None = None) -> D
     return lake.read_lake(spark, out)
 
 
+def compact_lake(spark: SparkSession, root: str) -> None:
+    """Compact a lake in place.  A partition whose points are all kept in others is left
+    without rows."""
+    lake.replace_all(R.compact_records(lake.read_lake(spark, root)), root)
+
+
+def service_level_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily service levels of every configured proxy."""
+    return R.service_levels(_records(spark, root), Tables(spark, root).api_proxies)
+
+
 # Reference statements of the report jobs for DuckDB, over the tables
 # registered as views under their own names.
 
@@ -536,3 +550,17 @@ EXPORT_CSV_SQL = LAKE_REPORT_SQL
 
 ORDER_BY_TIME_SQL = """
 SELECT timestamp, metric_name, value, api_proxy, labels, date FROM metric_records"""
+
+SERVICE_LEVEL_REPORT_SQL = r"""
+WITH r AS (SELECT * FROM metric_records WHERE regexp_extract(file_path, '[^/]*$') LIKE 'metrics\_%' ESCAPE '\'),
+m AS (SELECT app, metric_name, list_sort(labels) AS labels, timestamp, max(value) AS value, max(date) AS date
+      FROM r GROUP BY app, metric_name, list_sort(labels), timestamp),
+d AS (SELECT app, date, sum(value) FILTER (metric_name = 'request_count') AS requests,
+        sum(value) FILTER (metric_name = 'error_count') AS errors,
+        avg(value) FILTER (metric_name = 'response_time') AS avg_response_time_ms,
+        count(DISTINCT timestamp) FILTER (metric_name = 'request_count') AS n_hours
+      FROM m GROUP BY ALL),
+p AS (SELECT app, min({'team': team, 'tier': tier}) AS o FROM api_proxies GROUP BY app)
+SELECT p.app, c.date, o.team AS team, o.tier AS tier, requests, errors,
+  CASE WHEN requests <> 0 THEN errors / requests END AS error_share, avg_response_time_ms, coalesce(n_hours, 0) AS n_hours
+FROM p CROSS JOIN (SELECT DISTINCT date FROM r) c LEFT JOIN d ON d.app = p.app AND d.date = c.date"""

@@ -107,6 +107,16 @@ def daily_error_count(spark: SparkSession, root: str, grid: S.Grid = HOURLY) ->
     return M.daily_error_count(Tables(spark, root).metric_samples, _proxies(spark, root), grid)
 
 
+def error_share(spark: SparkSession, root: str, grid: S.Grid = HOURLY) -> DataFrame:
+    """Hourly gateway errors per request."""
+    return M.error_share(Tables(spark, root).metric_samples, _proxies(spark, root), grid)
+
+
+def traffic_spikes(spark: SparkSession, root: str, grid: S.Grid = HOURLY) -> DataFrame:
+    """Hours whose request count departs strongly from the day before."""
+    return M.traffic_spikes(hourly_request_count(spark, root, grid))
+
+
 def end_of_day_total(spark: SparkSession, root: str, first_day: str = "2026-03-01",
                      last_day: str = "2026-03-28") -> DataFrame:
     return M.end_of_day_total(Tables(spark, root).metric_samples, _proxies(spark, root), first_day, last_day)
@@ -322,3 +332,25 @@ FROM metric_samples"""
 UTC_DATE_SQL = """
 SELECT DISTINCT ts, strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%d') AS date
 FROM metric_samples"""
+
+ERROR_SHARE_SQL = f"""
+WITH inc AS ({_increase_sql(3_600_000, HOURLY_GRID_SQL, "c.metric IN ('apigee_error_count', 'apigee_request_count')")}),
+s AS (
+  SELECT p.app, i.timestamp,
+    sum(i.value) FILTER (i.metric = 'apigee_error_count') AS errors,
+    sum(i.value) FILTER (i.metric = 'apigee_request_count') AS requests
+  FROM inc i JOIN (SELECT DISTINCT app FROM api_proxies) p
+    ON list_filter(i.labels, lambda e: e.key = 'apiproxy')[1].value = p.app
+  GROUP BY ALL)
+SELECT *, CASE WHEN requests <> 0 THEN errors / requests WHEN errors = 0 THEN CAST('NaN' AS DOUBLE)
+          ELSE CAST('Infinity' AS DOUBLE) END AS value
+FROM s WHERE errors IS NOT NULL AND requests IS NOT NULL"""
+
+TRAFFIC_SPIKES_SQL = f"""
+WITH h AS ({HOURLY_REQUEST_COUNT_SQL}),
+m AS (
+  SELECT a.app, a.timestamp, a.value AS hour_value, avg(b.value) AS day_mean, count(*) AS n_hours
+  FROM h a JOIN h b ON a.app = b.app AND b.timestamp < a.timestamp AND b.timestamp >= a.timestamp - INTERVAL 24 HOUR
+  GROUP BY ALL)
+SELECT *, CASE WHEN hour_value >= 2 * day_mean THEN 'spike' ELSE 'drop' END AS change
+FROM m WHERE day_mean <> 0 AND (hour_value >= 2 * day_mean OR hour_value <= day_mean / 2)"""

@@ -192,6 +192,18 @@ def replace_partitions(records: DataFrame, root: str, compression: str = "snappy
     write_encoded(staged, root, compression, row_group_bytes)
 
 
+def replace_all(records: DataFrame, root: str) -> None:
+    """Make ``records``, which may come from the lake itself, its whole content.
+
+    Partitions that get rows are written first, so a run stopped in between loses none."""
+    spark = records.sparkSession
+    staged = stage(records.select(*LAKE_COLUMNS), "replace")
+    write_encoded(staged, root)
+    keys = lambda df: df.select(*PARTITION_COLUMNS).distinct()
+    left_over = keys(read_lake(spark, root)).join(keys(staged), PARTITION_COLUMNS, "left_anti")
+    empty_partitions(spark, root, left_over.collect())
+
+
 def scan_with_provenance(spark: SparkSession, parent: str) -> DataFrame:
     """Every readable ``.parquet`` file below ``parent``, each row tagged with
     ``year-month-day-app-file`` from its path.  Other files and files that

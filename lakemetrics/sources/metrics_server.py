@@ -18,7 +18,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemetrics.streaming.response_stream import RESPONSE_SCHEMA
@@ -56,6 +56,11 @@ def request_url(base_url: str, kind: str, query: str, start, end=None, step_ms=N
     return f"{base}/api/v1/query_range?{urllib.parse.urlencode(params)}"
 
 
+def request_id() -> Column:
+    """Identifier of a request, from everything that tells it apart from others."""
+    return F.xxhash64("run_id", "range_id", "app", "metric_name", "query", "kind", "slice_start", "slice_end", "step_ms")
+
+
 def fetch_answers(requests: DataFrame, base_url: str, run_id: int, timeout_s: float = DEFAULT_TIMEOUT_S,
                   parallelism: int = 8, fetch=None) -> DataFrame:
     """Answers to every request.  ``requests`` has ``app, metric_name, query,
@@ -69,12 +74,11 @@ def fetch_answers(requests: DataFrame, base_url: str, run_id: int, timeout_s: fl
         if c not in requests.columns:
             requests = requests.withColumn(c, F.lit(None).cast(t))
     req = requests.select(
-        F.xxhash64(F.lit(run_id), "app", "metric_name", "kind", "slice_start").alias("request_id"),
         F.lit(run_id).cast("long").alias("run_id"),
         *cols,
         "eval_start",
         "eval_end",
-    )
+    ).withColumn("request_id", request_id())
 
     def send(batches):
         import datetime as dt

@@ -12,6 +12,7 @@ TABLES = (
     "lake_files",
     "backfill_ranges",
     "query_responses",
+    "server_replies",
 )
 
 

@@ -33,3 +33,13 @@ def norm(v, digits=6):
 def rows_of(df, cols=None):
     cols = cols or df.columns
     return sorted((tuple(norm(r[c]) for c in cols) for r in df.collect()), key=repr)
+
+
+def same(a, b):
+    """Equal, but for the last of six digits, which sums in another order may round
+    the other way."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) < 1.5e-6
+    return a == b

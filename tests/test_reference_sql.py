@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from helpers import norm
+from helpers import norm, same
 from lakemetrics.plans import collection_jobs as C
 from lakemetrics.plans import record_jobs as RJ
 from lakemetrics.plans import series_jobs as SJ
@@ -74,6 +74,10 @@ PAIRS = {
     "lake_report": (RJ.lake_report, RJ.LAKE_REPORT_SQL),
     "export_csv": (RJ.export_csv, RJ.EXPORT_CSV_SQL),
     "order_by_time": (RJ.order_by_time, RJ.ORDER_BY_TIME_SQL),
+    "error_share": (SJ.error_share, SJ.ERROR_SHARE_SQL),
+    "traffic_spikes": (SJ.traffic_spikes, SJ.TRAFFIC_SPIKES_SQL),
+    "service_level_report": (RJ.service_level_report, RJ.SERVICE_LEVEL_REPORT_SQL),
+    "recollection_changes": (C.recollection_changes, C.RECOLLECTION_CHANGES_SQL),
     "validate_definitions": (C.validate_definitions, C.VALIDATE_DEFINITIONS_SQL),
 }
 
@@ -101,4 +105,4 @@ def test_job_equals_reference_sql(spark, folder, name):
     rel = duck(folder).execute(sql)
     names = [d[0] for d in rel.description]
     want = sorted((tuple(norm(r[names.index(c)]) for c in cols) for r in rel.fetchall()), key=repr)
-    assert got == want
+    assert same(tuple(got), tuple(want))
