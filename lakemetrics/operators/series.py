@@ -74,11 +74,6 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_samples(cleaned: DataFrame) -> DataFrame:
-    """Quarantine view: the series and times whose rows disagree."""
-    return cleaned.where("conflict")
-
-
 def _dedup_for_evaluation(samples: DataFrame, bucket_ms: int, origin_ms: int = 0) -> DataFrame:
     """NaN dropped, one (largest) value per series and millisecond, with the
     bucket index ``j`` of each sample (buckets ``(origin + (j-1)*g, origin + j*g]``).

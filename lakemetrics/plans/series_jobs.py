@@ -29,8 +29,17 @@ def _samples(spark, root, metrics=None) -> DataFrame:
 
 def clean_samples(spark: SparkSession, root: str) -> DataFrame:
     """One value per series and millisecond, flagging redelivered rows and
-    conflicting values."""
-    return S.clean_samples(_samples(spark, root))
+    conflicting values.  The rows are stored in one pass; those in conflict go to a
+    quarantine folder of their own."""
+    from lakemetrics.session import work_dir
+
+    cleaned = S.clean_samples(_samples(spark, root))
+    # Kept as a number, since stored timestamps may be cut to milliseconds.
+    stored = cleaned.withColumn("received_at", F.unix_micros("received_at")).withColumn("quarantine", F.col("conflict"))
+    path = work_dir(spark, "clean-samples")
+    stored.write.partitionBy("quarantine").parquet(path)
+    rows = spark.read.schema(stored.schema).parquet(path)
+    return rows.withColumn("received_at", F.timestamp_micros("received_at")).select(*cleaned.columns)
 
 
 def counter_resets(spark: SparkSession, root: str) -> DataFrame:

@@ -207,7 +207,8 @@ def replace_all(records: DataFrame, root: str) -> None:
 def scan_with_provenance(spark: SparkSession, parent: str) -> DataFrame:
     """Every readable ``.parquet`` file below ``parent``, each row tagged with
     ``year-month-day-app-file`` from its path.  Other files and files that
-    cannot be read are skipped without error."""
+    cannot be read are skipped without error, and listed under the checkpoint folder."""
+    stage(skipped_files(spark, parent), "skipped-files")
     df = (
         spark.read.schema(RECORD)
         .option("recursiveFileLookup", "true")
