@@ -168,42 +168,28 @@ def specs_from_definitions(definitions: DataFrame) -> list[MetricSpec]:
     return sorted(specs, key=lambda s: (s.name, s.source_metric, s.by))
 
 
-def definition_records(samples: DataFrame, proxies: DataFrame, specs, grid: S.Grid, stage=None) -> DataFrame:
+def definition_records(samples: DataFrame, proxies: DataFrame, specs, grid: S.Grid) -> DataFrame:
     """Lake records of every spec for every configured proxy at each grid
     instant: one row per (proxy, metric name, group labels, instant).
 
     The record's labels are the spec's grouping labels the group has, sorted;
     the proxy folder is the configured proxy the samples were selected for.
-    ``stage``, when given, materialises a per-series evaluation that several
-    specs read (for instance by writing it to the checkpoint folder), so it
-    is computed once."""
+    Specs reading the same source and proxy label start from equal bucket
+    summaries, whose shuffle Spark runs once for all of them."""
     from lakemetrics.operators.records import to_records
 
-    # Definitions reading the same source with the same proxy label and window
-    # share one per-series evaluation (one scan and one shuffle by series).
-    groups: dict = {}
-    for spec in specs:
-        groups.setdefault((spec.source_metric, spec.proxy_label, spec.window_s, spec.matchers), []).append(spec)
     parts = []
-    for (source, proxy_label, window_s, matchers), group in groups.items():
-        picked = proxy_samples(samples, proxies, source, proxy_label, matchers)
-        per_series = evaluate_series(picked.drop("app"), window_s, grid).withColumn(
-            PROXY, L.label_value("labels", proxy_label)
-        )
-        if stage is not None and len(group) > 1:
-            per_series = stage(per_series)
-        for spec in group:
-            by = list(spec.by)
-            evaluated = S.aggregate_by(per_series, by, spec.agg, keep=[PROXY])
-            parts.append(
-                evaluated.select(
-                    F.col(PROXY).alias("app"),
-                    F.lit(spec.name).alias("metric_name"),
-                    "timestamp",
-                    F.col("value").cast("double").alias("value"),
-                    L.labels_from_columns(by).alias("labels"),
-                )
+    for spec in specs:
+        by = list(spec.by)
+        parts.append(
+            evaluate_metric(samples, proxies, spec, grid).select(
+                F.col(PROXY).alias("app"),
+                F.lit(spec.name).alias("metric_name"),
+                "timestamp",
+                F.col("value").cast("double").alias("value"),
+                L.labels_from_columns(by).alias("labels"),
             )
+        )
     if not parts:
         raise ValueError("no metric definition can be evaluated over samples")
     points = parts[0]

@@ -9,6 +9,8 @@ data column would not.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -357,14 +359,26 @@ def gate_reports(records: DataFrame, selection: Column) -> DataFrame:
 
 def paginate(selection: DataFrame, page: int, page_size: int = 25, order=None) -> DataFrame:
     """One 1-based page of the ordered rows; a page past the end becomes the
-    last page.  ``row_no`` is the position in the whole ordering.  Only the
-    rows up to the page end are sorted (a top-k), never the whole selection."""
+    last page.  ``row_no`` is the position in the whole ordering.
+
+    ``order`` starts with the timestamp, ascending.  Rows are counted by UTC day first, and
+    only the days that the page touches are sorted, however deep it lies."""
     order = order or time_order(selection)
-    total = selection.count()
-    pages = max(1, -(-total // page_size))
-    page = min(max(page, 1), pages)
-    skip = (page - 1) * page_size
-    rows = selection.orderBy(*order).limit(skip + page_size).offset(skip)
+    day = T.utc_day("timestamp")
+    counts = [(r["day"], r["count"]) for r in selection.groupBy(day.alias("day")).count().collect()]
+    pages = max(1, -(-sum(n for _, n in counts) // page_size))
+    skip = (min(max(page, 1), pages) - 1) * page_size
+    touched, earlier, seen = [], 0, 0
+    # Rows without a time come first, as in an ascending sort.
+    for value, n in sorted(counts, key=lambda c: (c[0] is not None, c[0])):
+        if seen + n <= skip:
+            earlier += n
+        elif seen < skip + page_size:
+            touched.append(day.eqNullSafe(F.lit(value)))
+        seen += n
+    on_page = reduce(or_, touched, F.lit(False))
+    inside = skip - earlier
+    rows = selection.where(on_page).orderBy(*order).limit(inside + page_size).offset(inside)
     return rows.withColumn(
         "row_no", F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(skip)
     )

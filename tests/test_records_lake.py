@@ -8,6 +8,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import LABELS_TYPE, labels, norm, rows_of
 from lakemetrics.functions import labels as L
@@ -51,6 +52,18 @@ def test_paginate_matches_sorted_selection(spark, small, records_pd, page):
     assert [norm(g[1]) for g in got] == [norm(w[1]) for w in want]
 
 
+def test_every_page_follows_on_from_the_one_before(spark):
+    """Made-up rows: three days of uneven size and one row without a time."""
+    times = [None, *(dt.datetime(2026, 3, d, h) for d, n in ((1, 2), (2, 9), (5, 3)) for h in range(n))]
+    rows = spark.createDataFrame(list(enumerate(times)), "place int, timestamp timestamp").orderBy(F.desc("place"))
+    seen = []
+    for page in range(1, 5):
+        found = R.paginate(rows, page, 4, order=[F.col("timestamp").asc()]).orderBy("row_no").collect()
+        seen += [(r.row_no - 1, r.place) for r in found]
+    assert seen == [(i, i) for i in range(15)]
+    assert R.paginate(rows.where("false"), 3, 4, order=[F.col("timestamp").asc()]).count() == 0
+
+
 def test_page_count(spark, small, records_pd):
     n = len(page_rows(records_pd))
     got = {r.page_size: (r.total_rows, r.total_pages) for r in RJ.page_count(spark, small).collect()}

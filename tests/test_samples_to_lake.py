@@ -21,6 +21,12 @@ def test_definitions_match_dedicated_jobs_and_rerun_is_stable(spark, small):
     )
     assert rows_of(hourly) == rows_of(SJ.hourly_request_count(spark, small))
 
+    # Read from the same bucket summaries as the hourly errors.
+    daily = lake.where(F.col("metric_name") == "daily_request_count").select(
+        "app", L.label_value("labels", "environment").alias("environment"), "timestamp", "value"
+    )
+    assert rows_of(daily) == rows_of(SJ.daily_request_count(spark, small))
+
     mean = lake.where(F.col("metric_name") == "response_time").select(
         "app", L.label_value("labels", "environment").alias("environment"), "timestamp", "value"
     )
