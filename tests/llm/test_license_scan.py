@@ -5,9 +5,15 @@ import numpy as np
 import pytest
 
 from lakemetrics.llm.license_scan import BAND, TEMPLATES, Templates, align, find_licenses
+from lakemetrics.llm.license_wordings import notices
 from llm.brute import DOCS, LONG, ODD
 
 
+@pytest.fixture(scope="module")
+def index():
+    return Templates(TEMPLATES, notices())
+
+
 def longest_common(a, b):
     row = [0] * (len(b) + 1)
     for x in a:
@@ -64,6 +70,28 @@ def test_odd_and_empty_tables(spark):
     assert find_licenses(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize("notice, license", [
+    ("Licensed under the MIT License", "MIT"),
+    ("This project is released under the terms of the MIT licence", "MIT"),
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("distributed under the GNU Lesser General Public License v2.1", "LGPL-2.1"),
+    ("Licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"),
+    ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    ("Licensed under CC BY-NC-ND 3.0", "CC-BY-NC-ND-3.0"),
+    ("licensed under a Creative Commons Attribution-ShareAlike 4.0", "CC-BY-SA-4.0"),
+    ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+])
+def test_notices_name_the_right_licence(index, notice, license):
+    found = index.scan(f"{LONG} {notice}. {LONG}", 0.85)
+    assert [(f["license"], f["start"], f["end"]) for f in found] == [(f"{license} notice", len(LONG) + 1, len(LONG) + 1 + len(notice))]
+
+
+def test_a_text_of_another_kind_is_not_taken_for_a_known_one(index):
+    text = TEMPLATES["CC-BY-SA-4.0 text"].replace("ShareAlike", "NonCommercial")
+    assert "CC-BY-SA-4.0 text" not in [f["license"] for f in index.scan(text, 0.85)]
+    assert [f["license"] for f in index.scan(TEMPLATES["GPL-3.0 header"].replace("version 3", "version 2"), 0.85)] == ["GPL-2.0 header"]
+
+
 def test_short_template_is_refused():
     with pytest.raises(ValueError):
         Templates({"short": "all rights reserved"})
