@@ -95,3 +95,18 @@ def test_a_text_of_another_kind_is_not_taken_for_a_known_one(index):
 def test_short_template_is_refused():
     with pytest.raises(ValueError):
         Templates({"short": "all rights reserved"})
+
+
+@pytest.mark.parametrize("gap", ["", "and seven other words stand between the copies", "x " * 10])
+@pytest.mark.parametrize("copies", [2, 3, 5])
+def test_repeated_notices_are_all_found(index, gap, copies):
+    notice = "Released under the MIT License."
+    text = f" {gap} ".join([notice] * copies)
+    want = [m.start() for m in re.finditer("Released", text)]
+    assert [f["start"] for f in index.scan(text, 0.85)] == want
+
+
+def test_a_notice_beside_one_of_a_related_licence_is_found(index):
+    one, other = "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0."
+    for text, want in [(f"{one} {other}", ["CC-BY-4.0 notice", "CC-BY-SA-4.0 notice"]), (f"{other} {one}", ["CC-BY-SA-4.0 notice", "CC-BY-4.0 notice"])]:
+        assert [f["license"] for f in index.scan(text, 0.85)] == want
