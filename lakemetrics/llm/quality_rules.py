@@ -6,11 +6,16 @@ cutoff counts as safe while an exact binomial test shows that it rejects fewer
 than ``risk`` of the good documents.  The first that fails ends the search
 (fixed-sequence testing), and the error level is divided among all strata and
 rules (Bonferroni), so with probability 1 - ``error`` every chosen cutoff keeps its
-promise."""
+promise.
+
+Strata with too few labels to prove any cutoff are tested together, and if they are too
+few even so, together with all others.  Their promise holds for the good documents of
+that pool as a whole, not for each of its strata."""
 
 from __future__ import annotations
 
 import math
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,9 +108,9 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(1.0, sum(map(math.exp, log_terms)))
 
 
-def safe_cutoffs(measured: DataFrame, good: DataFrame, id_col="doc_id", risk=0.005, error=0.05) -> DataFrame:
+def safe_cutoffs(measured: DataFrame, good: DataFrame, id_col="doc_id", risk=0.02, error=0.05) -> DataFrame:
     """One row per stratum: stratum and, for each rule, its strictest safe cutoff
-    (null: none is safe, as with too few labels, and the rule rejects nothing).
+    (null: none is safe, as with too few labels in all strata, and the rule rejects nothing).
 
     ``measured`` has the identifier, stratum and struct m; ``good`` the identifiers of
     documents labelled good.  Strata must be few, such as languages: one row for each
@@ -116,18 +121,20 @@ def safe_cutoffs(measured: DataFrame, good: DataFrame, id_col="doc_id", risk=0.0
         F.count_if(values[rule] > cut).alias(f"{rule}_{i}") for rule, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)
     ]
     counts = held_out.groupBy("stratum").agg(F.count("*").alias("n"), *rejected).collect()
-    level = error / max(1, len(counts) * len(CUTOFFS))
-    rows = []
-    for r in counts:
-        chosen = []
+    level = error / ((len(counts) + 1) * len(CUTOFFS))
+
+    def chosen(group: list) -> list[float | None]:
+        n, safe = sum(r["n"] for r in group), []
         for rule, cuts in CUTOFFS.items():
-            safe = None
-            for i, cut in enumerate(cuts):
-                if binomial_tail(r[f"{rule}_{i}"], r["n"], risk) > level:
-                    break
-                safe = cut
-            chosen.append(safe)
-        rows.append((r["stratum"], *chosen))
+            tests = (binomial_tail(sum(r[f"{rule}_{i}"] for r in group), n, risk) <= level for i in range(len(cuts)))
+            passed = sum(1 for _ in takewhile(bool, tests))
+            safe.append(cuts[passed - 1] if passed else None)
+        return safe
+
+    enough = lambda group: binomial_tail(0, sum(r["n"] for r in group), risk) <= level
+    few = [r for r in counts if not enough([r])]
+    pooled = chosen(few if enough(few) else counts)
+    rows = [(r["stratum"], *(pooled if r in few else chosen([r]))) for r in counts]
     schema = "stratum string, " + ", ".join(f"{rule} double" for rule in CUTOFFS)
     return measured.sparkSession.createDataFrame(rows, schema)
 

@@ -37,6 +37,17 @@ def test_too_few_labels_reject_nothing(spark):
     assert judged(df, cutoffs).where("kept").count() == 35
 
 
+def test_rare_strata_are_tested_together(spark):
+    many, few = measured(spark, 3000, 0), measured(spark, 160, 5)
+    rare = [few.withColumn("stratum", F.lit(s)).withColumn("doc_id", F.col("doc_id") + 10000 * i) for i, s in enumerate(("fr", "de", "es"), 1)]
+    good = F.col("m.n_symbols") == 0
+    for df in (rare[0].union(rare[1]).union(rare[2]), many.union(rare[0])):
+        df = df.where("m.n_words > 5")
+        cutoffs = safe_cutoffs(df, df.where(good).select("doc_id"))
+        assert all(r.symbol_share == CUTOFFS["symbol_share"][-1] for r in cutoffs.collect())
+        assert judged(df, cutoffs).where(F.col("kept") != good).count() == 0
+
+
 def test_no_labels_and_empty_table(spark):
     df = measured(spark, 3, 0)
     cutoffs = safe_cutoffs(df, df.where("false").select("doc_id"))
