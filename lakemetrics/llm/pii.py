@@ -3,7 +3,9 @@
 Four formats are certain once their numbers check out: e-mail and IP addresses, payment
 cards and international phone numbers.  For the rest, wide patterns propose every span
 that might be private: long codes, numbers with separators, disguised addresses.
-Gradient-boosted trees score them by their format and the words in front of them.
+A row of numbers proposes each number and its joins with the next ones, so candidates may
+overlap.  Gradient-boosted trees score them all by their format and the words in front of
+them; where accepted ones overlap, the best score wins.
 A candidate counts from a threshold on, set per kind on held-out examples so that at
 least ``precision`` of what passes is private.
 
@@ -30,7 +32,8 @@ CERTAIN = {
 }
 POSSIBLE = {
     "secret": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+",
-    "number": r"(?<![A-Za-z0-9])[0-9(][0-9\x20().-]{7,40}[0-9](?![A-Za-z0-9])",
+    # One number without spaces, and what separates it from the next.
+    "number": r"(?<![A-Za-z0-9])(?<![0-9][().-])\(?[0-9][0-9().-]*+(?!(?<=[0-9])[A-Za-z])[\x20).-]*+",
     "address": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]++)++",
 }
 #: A cheap test that any text with a match passes.
@@ -39,6 +42,9 @@ HINTS = {
     "secret": "[0-9]", "number": "[0-9]", "address": r"[\[(]at[\])]",
 }
 
+#: Most numbers in one candidate, and its fewest and most characters.
+JOINED, SHORTEST, LONGEST = 8, 9, 42
+
 #: Characters in front of a span that count as its context.
 CONTEXT = 24
 
@@ -50,6 +56,8 @@ TEMPLATES = [
     *[("number", 1, c, s) for c in ("call ", "phone: ", "tel. ", "of the ", "") for s in ("(###) ###-####", "###-###-####", "### ### ####", "0# ## ## ## ##", "0### #######")],
     *[("number", 1, c, s) for c in ("ssn ", "born here, ", "") for s in ("###-##-####",)],
     *[("number", 0, c, s) for c in ("on ", "isbn ", "order ", "version ", "sum of ", "of the ", "") for s in ("20##-##-## ##.##", "978-#-##-######-#", "#" * 16, "##.#.##.####", "#.###.###.###", "#.##########", "19## - 20## - 20##", "### ### ### ###", "## ## ## ## ## ## ## ##")],
+    # Parts of dates, years and columns of numbers, which are proposed on their own too.
+    *[("number", 0, c, s) for c in ("on ", "order ", "sum of ", "of the ", "call ", "") for s in ("20##-##-##", "19## 20##", "20## - 20##", "## ## ## ##", "### ### ###", "#### ####", "#### #### ####", "4# ## ## ## ##", "7# ## ## ## ## ##")],
     *[("address", 1, c, s) for c in ("write to ", "of the ", "") for s in ("****.****(at)*****.com", "**(at)****.org", "*****## [at] ****** [dot] org", "***(at)*****(dot)net")],
     *[("address", 0, c, s) for c in ("sold ", "") for s in ("## (at) #.##", "### [at] ##.##")],
 ]
@@ -99,6 +107,7 @@ def features(context: Column, span: Column) -> list[Column]:
         count("[A-Za-z]{5}"),
         count("[0-9]{5}"),
         F.length(F.regexp_extract(span, r"[0-9]+$", 0)).cast("double"),
+        count("^[0(]"),
         before.rlike("token|key|secret|passw|phone|call|tel|ssn|mail|write").cast("double"),
         before.rlike("isbn|order|version|commit|invoice|page|sum|sold|file").cast("double"),
     ]
@@ -132,6 +141,33 @@ def _as_column(lines: list[str], values: Column) -> Column:
     return F.when(F.get(values, F.lit(int(feature))) <= float(cut), low).otherwise(_as_column(lines, values))
 
 
+def joins(numbers: Column) -> Column:
+    """Each number and its joins with those right behind it, of a fitting length."""
+    def from_here(m: Column, i: Column) -> Column:
+        def joined(k: Column) -> Column:
+            parts = F.slice(numbers, i + 1, k)
+            found = F.rtrim(F.array_join(F.transform(parts, lambda p: p.found), ""), F.lit(" ().-"))
+            # Numbers follow each other directly if their lengths fill the whole stretch.
+            whole = F.get(numbers, i + k - 1).end - m.start == F.aggregate(parts, F.lit(0).cast("long"), lambda n, p: n + p.end - p.start)
+            return F.struct(m.start.alias("start"), whole.alias("whole"), found.alias("found"))
+
+        last = F.least(F.lit(JOINED), F.size(numbers) - i)
+        fits = lambda c: c.whole & F.length(c.found).between(SHORTEST, LONGEST)
+        return F.filter(F.transform(F.sequence(F.lit(1), last), joined), fits)
+
+    every = F.flatten(F.transform(numbers, from_here))
+    return F.transform(every, lambda c: F.struct(c.start.alias("start"), (c.start + F.length(c.found)).alias("end"), c.found.alias("found")))
+
+
+def best_apart(candidates: Column) -> Column:
+    """Of (score, start, end, kind), those that overlap no better one; longer ones first
+    among equal scores."""
+    ordered = F.sort_array(F.transform(candidates, lambda c: F.struct((-c.score).alias("worse"), (c.start - c.end).alias("shorter"), c.start.alias("start"), c.end.alias("end"), c.kind.alias("kind"))))
+    none = F.array().cast("array<struct<worse:double,shorter:long,start:long,end:long,kind:string>>")
+    overlaps = lambda c, taken: F.exists(taken, lambda t: (c.start < t.end) & (t.start < c.end))
+    return F.aggregate(ordered, none, lambda taken, c: F.when(overlaps(c, taken), taken).otherwise(F.array_append(taken, c)))
+
+
 class CandidateModel:
     """Boosted trees with a threshold for each kind of candidate."""
 
@@ -168,31 +204,41 @@ class CandidateModel:
         return total
 
     def accepted(self, text: Column, kind: str) -> Column:
-        """Candidates of one kind that count."""
-        none = F.array().cast("array<struct<start:long,end:long,found:string>>")
+        """Candidates of one kind that count, as (kind, start, end, score); some may overlap."""
+        none = F.array().cast("array<struct<kind:string,start:long,end:long,score:double>>")
         if kind not in self.thresholds:
             return none
 
-        def counts(m: Column) -> Column:
+        def scored(m: Column) -> Column:
             first = F.greatest(m.start - CONTEXT, F.lit(0))
             context = F.substr(text, (first + 1).cast("int"), (m.start - first).cast("int"))
-            return let(F.array(*features(context, m.found)), self.score) >= self.thresholds[kind] - 1e-9
+            score = let(F.array(*features(context, m.found)), self.score)
+            return F.struct(F.lit(kind).alias("kind"), m.start.alias("start"), m.end.alias("end"), score.alias("score"))
 
-        return F.when(text.rlike(HINTS[kind]), F.filter(matches(text, POSSIBLE[kind]), counts)).otherwise(none)
+        found = matches(text, POSSIBLE[kind])
+        found = let(found, joins) if kind == "number" else found
+        counts = F.filter(F.transform(found, scored), lambda c: c.score >= self.thresholds[kind] - 1e-9)
+        return F.when(text.rlike(HINTS[kind]), counts).otherwise(none)
 
 
 def find_private(docs: DataFrame, model: CandidateModel, id_col="doc_id", text_col="text") -> DataFrame:
     """One row per input row: the identifier, and spans: an array of (kind, start, end) by
     kind in the order of CERTAIN and POSSIBLE, then start; code points, end exclusive.
 
-    Added spans never overlap those of the four certain formats.  Null and empty texts have
+    Added spans never overlap each other or those of the four certain formats.  Null and empty texts have
     no spans."""
     text = filled(F.col(text_col))
     label = lambda found, kind: F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), m.start.alias("start"), m.end.alias("end")))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     sure = F.concat(*[label(certain(F.col("text"), k), k) for k in CERTAIN])
-    more = F.concat(*[label(model.accepted(F.col("text"), k), k) for k in POSSIBLE])
-    apart = lambda sure: F.concat(sure, F.filter(more, lambda m: ~F.exists(sure, lambda s: (m.start < s.end) & (s.start < m.end))))
+    more = F.concat(*[model.accepted(F.col("text"), k) for k in POSSIBLE])
+
+    def apart(sure: Column) -> Column:
+        free = F.filter(more, lambda m: ~F.exists(sure, lambda s: (m.start < s.end) & (s.start < m.end)))
+        by_start = lambda best: F.array_sort(best, lambda a, b: (a.start - b.start).cast("int"))
+        added = lambda best: F.concat(*[label(F.filter(best, lambda c: c.kind == k), k) for k in POSSIBLE])
+        return F.concat(sure, let(by_start(best_apart(free)), added))
+
     some = rows.select("id", F.when(F.col("text").rlike(r"[0-9@]|[\[(]at[\])]"), let(sure, apart)).alias("spans"))
     return some.select(F.col("id").alias(id_col), F.coalesce("spans", F.array().cast("array<struct<kind:string,start:long,end:long>>")).alias("spans"))
 

@@ -63,6 +63,18 @@ def test_candidates_are_told_apart_on_fresh_examples(spark, model):
         assert sum(taken) >= 0.95 * len(taken) and sum(taken) >= 0.8 * sum(r.label for r in rows)
 
 
+def test_neighbouring_numbers_are_told_apart(spark, model):
+    # Made up for the test; no real person's numbers.
+    texts = [
+        "10.0.0.1 555-123-4567", "call (555) 010-9999 (555) 010-9998", "phone: " + " ".join(f"555-010-99{i}" for i in range(10, 20)),
+        "call 555 010 9999 555 010 9998", "the table 12 34 56 78 90 12 34 56 end", "years 1999 2000 2001 2002 2003", "on 2024-01-02 10.30 and",
+    ]
+    want = [["555-123-4567"], ["(555) 010-9999", "(555) 010-9998"], [f"555-010-99{i}" for i in range(10, 20)], ["555 010 9999", "555 010 9998"], [], [], []]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "number"] for r in pii.find_private(docs, model).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_redaction_removes_what_was_found(spark, model):
     docs = spark.createDataFrame([(1, TEXTS[3], "en", "a", 0), (2, None, "en", "a", 0)], DOCS)
     found = docs.join(pii.find_private(docs, model), "doc_id")
