@@ -323,8 +323,9 @@ def scan_glob(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def export_csv(rows: DataFrame, path: str, order=("timestamp",)) -> bool:
-    """Write the rows, time-ordered, as one CSV file with a header and no index.
-    An empty selection writes nothing; returns whether a file was written.
+    """Write the rows as CSV files with a header and no index, in parallel; the names of
+    the files follow the order of the rows.  An empty selection writes nothing; returns
+    whether anything was written.
 
     Timestamps are written as ISO text with milliseconds and offset, so reading
     back with the header and a schema gives the same instants."""
@@ -332,7 +333,6 @@ def export_csv(rows: DataFrame, path: str, order=("timestamp",)) -> bool:
         return False
     (
         rows.orderBy(*order)
-        .coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)

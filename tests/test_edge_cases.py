@@ -99,3 +99,14 @@ def test_csv_keeps_outer_spaces(spark):
     path = work_dir(spark, "csv")
     df = spark.createDataFrame([(ts("2026-03-01T00:00:00Z"), " lead ")], "timestamp timestamp, name string")
     assert lake.export_csv(df, path) and rows_of(lake.read_csv(spark, path, df.schema)) == rows_of(df)
+
+
+def test_csv_export_writes_ordered_parts_in_parallel(spark, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        assert lake.export_csv(spark.range(999, -1, -1, 4), str(tmp_path / "out"), order=("id",))
+    finally:
+        spark.conf.unset(setting)
+    parts = [[int(x) for x in p.read_text().split()[1:]] for p in sorted((tmp_path / "out").glob("part-*.csv"))]
+    assert len(parts) > 1 and [x for part in parts for x in part] == list(range(1000))
