@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemetrics.llm import chat_format, exact_dedup, license_scan, line_dedup, ngram_join, pii, quality_rules, sharding, source_mix
+from lakemetrics.llm import chat_format, exact_dedup, filter_audit, license_scan, line_dedup, ngram_join, pii, quality_rules, sharding, source_mix
 from lakemetrics.llm.bpe import BpeColumns
 from lakemetrics.llm.text import filled, staged, words
 
@@ -85,6 +85,13 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judged(measured, cutoffs).select("doc_id", "m.*", "base_failed", "kept")
 
 
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of the filters."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    failures = filter_audit.document_failures(docs, labels)
+    return filter_audit.audit(failures, "ABCDE")
+
+
 def strip_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that many documents of their source share."""
     return line_dedup.drop_boilerplate(_table(spark, folder, "documents"), "source", "text")
