@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemetrics.llm import chat_format, exact_dedup, filter_audit, license_scan, line_dedup, ngram_join, pii, quality_rules, sharding, source_mix
+from lakemetrics.llm import chat_format, exact_dedup, filter_audit, license_scan, line_dedup, ngram_join, pii, quality_rules, sharding, source_mix, toxicity
 from lakemetrics.llm.bpe import BpeColumns
 from lakemetrics.llm.text import filled, staged, words
 
@@ -92,6 +92,17 @@ def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
     return filter_audit.audit(failures, "ABCDE")
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic.  A quarter of them, chosen by a hash of the
+    identifier, is held out: its labels are never learned."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def strip_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that many documents of their source share."""
     return line_dedup.drop_boilerplate(_table(spark, folder, "documents"), "source", "text")
