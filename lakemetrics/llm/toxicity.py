@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,15 +65,16 @@ def _counts(settings: dict[str, set[str]]) -> Counter:
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     params = zstandard.ZstdCompressionParameters(
         window_log=15, hash_log=13, chain_log=13, search_log=4, min_match=3, target_length=64,
-        strategy=zstandard.STRATEGY_BTOPT, write_content_size=False, write_checksum=False, write_dict_id=False,
+        strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=False, write_checksum=False, write_dict_id=False,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=params)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=params)
 
 
-class Dictionaries:
-    """The contents of both dictionaries, and the differences that they make."""
+class Dictionaries(dict):
+    """The contents of both dictionaries.  Maps a word to the bytes that the toxic parts
+    save in it, and their share of its length."""
 
     def __init__(self, toxic: list[str], ordinary: list[str], surprise: float = 4.0, ratio: float = 25.0):
         """A part of a word is toxic if it is ``ratio`` times as common in toxic texts
@@ -99,7 +102,6 @@ class Dictionaries:
         wide = lambda parts: "".join(parts).encode("utf-16-le", "replace")
         self.ordinary = wide(self._trained(usual))
         self.toxic = wide(p for p, _ in reversed(pieces.most_common()))[-TOXIC_BYTES:]
-        self.remembered = {}
 
     @staticmethod
     def _trained(samples: list[str]) -> str:
@@ -111,38 +113,54 @@ class Dictionaries:
             return "".join(w for w, _ in reversed(Counter(samples).most_common(ORDINARY_BYTES // 8)))
         return trained.as_bytes().decode("utf-8", "ignore")
 
-    def __getstate__(self):
-        return {"ordinary": self.ordinary, "toxic": self.toxic, "remembered": {}}
-
-    def gain(self, word: str) -> tuple[float, float]:
-        """Bytes that the toxic parts save in a word, and their share of its length."""
-        if word not in self.remembered:
-            if len(self.remembered) >= REMEMBERED:
-                self.remembered.clear()
-            if not hasattr(self, "lengths"):
-                both = [_compressor(self.ordinary), _compressor(self.toxic + self.ordinary)]
-                # Every window starts with known text; else zstandard stores short ones as they are.
-                self.start = self.ordinary[-64:]
-                self.lengths = [lambda w, c=c: len(c.compress(self.start + w)) for c in both]
-                self.least = self.lengths[0](b"")
-            ordinary, toxic = (length(f" {word} ".encode("utf-16-le", "replace")) for length in self.lengths)
-            self.remembered[word] = ordinary - toxic, (ordinary - toxic) / max(ordinary - self.least, 1)
-        return self.remembered[word]
+    def __reduce__(self):
+        # The words are not sent along.
+        return _opened, (self.ordinary, self.toxic)
+
+    @cached_property
+    def lengths(self):
+        """Compressed length of a word with each dictionary, and of none."""
+        # Every window starts with known text; else zstandard stores short ones as they are.
+        start = self.ordinary[-64:]
+        plain, toxic = (
+            lambda w, compress=_compressor(content).compress: len(compress(start + w)) for content in (self.ordinary, self.toxic + self.ordinary)
+        )
+        return plain, toxic, plain(b"")
+
+    def __missing__(self, word: str) -> tuple[float, float]:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        plain, toxic, least = self.lengths
+        window = f" {word} ".encode("utf-16-le", "replace")
+        length = plain(window)
+        saved = length - toxic(window)
+        gain = self[word] = saved, saved / max(length - least, 1)
+        return gain
 
     def measures(self, text: str) -> list[float]:
         """What a document's gains look like: the best, the second best, and all."""
-        gains = np.array([self.gain(w) for w in _words(text.lower())] or [(0.0, 0.0)])
-        saved, share = np.sort(gains[:, 0]), np.sort(gains[:, 1])
+        gains = chain.from_iterable(map(self.__getitem__, _words(text.lower())))
+        saved, share = np.fromiter(gains, float).reshape(-1, 2).T
+        if not len(saved):
+            return [0.0] * 7
+        best = lambda x: np.partition(x, -2)[-2:] if len(x) > 1 else x
         return [
-            saved[-1], share[-1], saved[-2:].mean(), share[-2:].mean(), saved.mean(),
-            (gains[:, 0] * gains[:, 1]).max(), (gains[:, 1] > 0.5).mean(),
+            saved.max(), share.max(), best(saved).mean(), best(share).mean(), saved.mean(),
+            (saved * share).max(), (share > 0.5).mean(),
         ]
 
 
+def _opened(ordinary: bytes, toxic: bytes) -> Dictionaries:
+    found = Dictionaries([], [])
+    found.ordinary, found.toxic = ordinary, toxic
+    return found
+
+
 class ToxicityModel:
     """Dictionaries and a logistic curve, learned from texts and their labels (1: toxic)."""
 
-    def __init__(self, texts: list[str], labels: list[int]):
+    def __init__(self, texts: list[str], labels: list[int], odds: float | None = None):
+        """``odds`` of toxic to other texts where they are used, if the given ones differ."""
         labels = np.array(labels, float)
         rows, folds = np.arange(len(texts)), np.arange(len(texts)) % FOLDS
         made_from = lambda some: Dictionaries(*([texts[i] for i in some if labels[i] == k] for k in (1, 0)))
@@ -159,6 +177,8 @@ class ToxicityModel:
             p = self._curve(x)
             bend = (x.T * (p * (1 - p))) @ x + np.eye(8)
             self.weights += np.linalg.solve(bend, x.T @ (labels - p) - self.weights)
+        if odds and 0 < labels.sum() < len(labels):
+            self.weights[0] += math.log(odds * (len(labels) - labels.sum()) / labels.sum())
 
     def _inputs(self, measured: np.ndarray) -> np.ndarray:
         return np.column_stack([np.ones(len(measured)), (measured - self.middle) / self.spread])
@@ -180,7 +200,8 @@ def learn(labelled: DataFrame, text_col="text", label_col="toxic", most: int = 2
     rows = labelled.where(F.length(text) <= longest).select(text.alias("text"), F.col(label_col).alias("label"), F.xxhash64(text).alias("at"))
     sample = [r for k in (0, 1) for r in rows.where(F.col("label") == k).orderBy("at", "text").limit(most).collect()]
     sample.sort(key=lambda r: (r["at"], r["text"]))
-    return ToxicityModel([r["text"] for r in sample], [r["label"] for r in sample])
+    number = rows.agg(*[F.count_if(F.col("label") == k) for k in (0, 1)]).first()
+    return ToxicityModel([r["text"] for r in sample], [r["label"] for r in sample], number[1] / max(number[0], 1))
 
 
 def toxicity(spark, model: ToxicityModel, text: Column) -> Column:
