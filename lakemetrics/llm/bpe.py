@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,8 @@ class WordBpe(dict):
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
         self.letters = _byte_letters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in (self.ids | self.special).items()}
+        tokens = {i: t for t, i in (self.ids | self.special).items()}
+        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
         self.marks = re.compile("|".join(f"({re.escape(t)})" for t in self.special) or r"(?!)")
         self.find_words = regex.compile(split["pattern"]["Regex"].replace(r"^\s", r"^\p{White_Space}")).findall
 
@@ -97,8 +99,10 @@ class WordBpe(dict):
                 parts.append(map(self.__getitem__, self.find_words(lower)))
         return np.fromiter(chain.from_iterable(chain.from_iterable(parts)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        tokens = pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values))
+        return pc.if_else(ids.is_valid(), pc.binary_join(tokens, " "), None)
 
 
 _loaded: dict[str, WordBpe] = {}
@@ -128,8 +132,8 @@ class BpeColumns:
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            t = _tokenizer(source.value)
-            return pa.array([None if not x.is_valid else t.decode(x.values.to_pylist()) for x in ids], pa.string())
+            return _tokenizer(source.value).decode(ids)
 
-        #: Text to token ids (null: no ids), and ids to text (null: null).
-        self.encode, self.decode = encode, decode
+        #: Text to token ids (null: no ids), and ids to text (null: null).  Spark would
+        #: repeat a deterministic function for each use of its result.
+        self.encode, self.decode = encode.asNondeterministic(), decode
