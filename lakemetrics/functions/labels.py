@@ -20,21 +20,12 @@ def sorted_labels(labels="labels") -> Column:
     return F.array_sort(_col(labels))
 
 
-def label_map(labels="labels") -> Column:
-    """Labels as a map for lookups; keys within one list are distinct."""
-    return F.map_from_entries(_col(labels))
-
-
 def label_value(labels, key: str) -> Column:
     """Value of one label, null when the key is absent ('' stays '')."""
     entry = F.filter(_col(labels), lambda e: e["key"] == F.lit(key))
     return F.get(entry, 0)["value"]
 
 
-def has_label(labels, key: str) -> Column:
-    return F.exists(_col(labels), lambda e: e["key"] == F.lit(key))
-
-
 def resolve_api_proxy(labels="labels") -> Column:
     """Label ``apiproxy`` when present (even empty), else ``app``, else ''."""
     return F.coalesce(label_value(labels, "apiproxy"), label_value(labels, "app"), F.lit(""))
@@ -50,17 +41,3 @@ def keep_labels(labels, keys) -> Column:
     """Only the entries whose key is listed, sorted by key."""
     wanted = F.array(*[F.lit(k) for k in keys]) if keys else F.array().cast("array<string>")
     return F.array_sort(F.filter(_col(labels), lambda e: F.array_contains(wanted, e["key"])))
-
-
-def labels_from_columns(names) -> Column:
-    """Label entries built from columns named like the label keys; null columns
-    are left out, so a missing label stays missing."""
-    if not names:
-        return F.array().cast("array<struct<key:string,value:string>>")
-    entries = F.array(
-        *[
-            F.struct(F.lit(n).alias("key"), F.col(n).cast("string").alias("value"))
-            for n in sorted(names)
-        ]
-    )
-    return F.filter(entries, lambda e: e["value"].isNotNull())

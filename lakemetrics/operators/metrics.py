@@ -9,14 +9,17 @@ into specs with :func:`specs_from_definitions`.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemetrics.functions import labels as L
 from lakemetrics.functions import times as T
 from lakemetrics.operators import series as S
+from lakemetrics.operators import summaries as H
+from lakemetrics.operators.records import to_records
 
 LOOKBACK_S = 300
 PROXY = "proxy"
@@ -30,15 +33,39 @@ class MetricSpec:
     window_s: int | None  # None: latest gauge value
     agg: str  # 'sum' or 'avg'
     by: tuple = field(default_factory=tuple)
-    matchers: tuple = field(default_factory=tuple)  # extra (label, value) equalities
+    tests: tuple = field(default_factory=tuple)  # further (label, operator, value) tests
+
+
+#: A label test of a query: name, operator and quoted value.
+LABEL_TEST = re.compile(r'([A-Za-z_][A-Za-z0-9_]*)\s*(=~|!~|!=|=)\s*"((?:[^"\\]|\\.)*)"')
+
+
+def label_tests(query: str, proxy_label: str) -> tuple:
+    """The label tests in the braces of a query template, but for the one that asks for
+    the proxy."""
+    inside = " ".join(re.findall(r"\{((?:[^}\"]|\"(?:[^\"\\]|\\.)*\")*)\}", query or ""))
+    unquoted = lambda v: re.sub(r"\\(.)", r"\1", v)
+    found = {(k, op, unquoted(v)) for k, op, v in LABEL_TEST.findall(inside)}
+    return tuple(sorted(t for t in found if t != (proxy_label, "=", "%s")))
+
+
+def passes(labels, tests) -> Column:
+    """Whether a series passes label tests.  A missing label counts as empty, and patterns
+    match whole values, as metrics servers have it."""
+    passed = F.lit(True)
+    for label, operator, value in tests:
+        has = F.coalesce(L.label_value(labels, label), F.lit(""))
+        same = has.rlike(f"^(?s:{value})$") if operator.endswith("~") else has == F.lit(value)
+        passed = passed & (~same if operator.startswith("!") else same)
+    return passed
 
 
 def proxy_samples(samples: DataFrame, proxies: DataFrame, metric: str, proxy_label: str,
-                  matchers=()) -> DataFrame:
+                  tests=()) -> DataFrame:
     """Samples of ``metric`` whose ``proxy_label`` equals a configured proxy
     exactly; the proxy is kept as column ``app``.  The proxy list is a small
     configuration table."""
-    s = S.select_series(samples, metric, dict(matchers)).withColumn(
+    s = S.select_series(samples, metric).where(passes("labels", tests)).withColumn(
         "app", L.label_value("labels", proxy_label)
     ).where(F.col("app").isNotNull())
     apps = proxies.select("app").distinct()
@@ -55,7 +82,7 @@ def evaluate_metric(samples: DataFrame, proxies: DataFrame, spec: MetricSpec,
                     grid: S.Grid) -> DataFrame:
     """Rows ``proxy, timestamp, <by labels>, value, n_series`` for one spec;
     ``proxy`` is the configured proxy, apart from any ``app`` grouping label."""
-    picked = proxy_samples(samples, proxies, spec.source_metric, spec.proxy_label, spec.matchers)
+    picked = proxy_samples(samples, proxies, spec.source_metric, spec.proxy_label, spec.tests)
     per_series = evaluate_series(picked.drop("app"), spec.window_s, grid)
     per_series = per_series.withColumn(PROXY, L.label_value("labels", spec.proxy_label))
     return S.aggregate_by(per_series, list(spec.by), spec.agg, keep=[PROXY])
@@ -156,43 +183,51 @@ def specs_from_definitions(definitions: DataFrame) -> list[MetricSpec]:
         definitions.where(
             F.col("source_metric").isNotNull() & F.col("agg").isNotNull() & F.col("proxy_label").isNotNull()
         )
-        .select("metric_name", "source_metric", "proxy_label", "window_s", "agg", "by_labels")
+        .select("metric_name", "query", "source_metric", "proxy_label", "window_s", "agg", "by_labels")
         .distinct()
         .collect()
     )
     specs = {
         MetricSpec(r["metric_name"], r["source_metric"], r["proxy_label"],
-                   r["window_s"], r["agg"], tuple(r["by_labels"] or ()))
+                   r["window_s"], r["agg"], tuple(r["by_labels"] or ()), label_tests(r["query"], r["proxy_label"]))
         for r in rows
     }
-    return sorted(specs, key=lambda s: (s.name, s.source_metric, s.by))
-
-
-def definition_records(samples: DataFrame, proxies: DataFrame, specs, grid: S.Grid) -> DataFrame:
-    """Lake records of every spec for every configured proxy at each grid
-    instant: one row per (proxy, metric name, group labels, instant).
-
-    The record's labels are the spec's grouping labels the group has, sorted;
-    the proxy folder is the configured proxy the samples were selected for.
-    Specs reading the same source and proxy label start from equal bucket
-    summaries, whose shuffle Spark runs once for all of them."""
-    from lakemetrics.operators.records import to_records
-
-    parts = []
-    for spec in specs:
-        by = list(spec.by)
-        parts.append(
-            evaluate_metric(samples, proxies, spec, grid).select(
-                F.col(PROXY).alias("app"),
-                F.lit(spec.name).alias("metric_name"),
-                "timestamp",
-                F.col("value").cast("double").alias("value"),
-                L.labels_from_columns(by).alias("labels"),
-            )
-        )
-    if not parts:
+    return sorted(specs, key=str)
+
+
+def definition_records(summaries: DataFrame, proxies: DataFrame, specs, grid: S.Grid) -> DataFrame:
+    """Lake records of every spec for every configured proxy at each grid instant: one row
+    per (proxy, metric name, group labels, instant); where specs share a name, the largest
+    value counts.
+
+    The record's labels are the spec's grouping labels that the group has, sorted.
+    ``summaries`` are hourly.  Series are evaluated once per window, and each result goes
+    to all specs that use it."""
+    if not specs:
         raise ValueError("no metric definition can be evaluated over samples")
-    points = parts[0]
-    for p in parts[1:]:
-        points = points.unionByName(p)
+    used = None
+    for window in {s.window_s for s in specs}:
+        here = [(i, s) for i, s in enumerate(specs) if s.window_s == window]
+        sources = summaries.where(F.col("metric").isin(sorted({s.source_metric for _, s in here})))
+        values = H.latest(sources, grid, LOOKBACK_S) if window is None else H.increase(sources, window, grid)
+        uses = [
+            F.when(
+                (F.col("metric") == s.source_metric) & passes("labels", s.tests),
+                F.struct(F.lit(i).alias("spec"), L.label_value("labels", s.proxy_label).alias("app"), L.keep_labels("labels", s.by).alias("labels")),
+            )
+            for i, s in here
+        ]
+        rows = values.select("timestamp", "value", F.explode(F.array_compact(F.array(*uses))).alias("use"))
+        rows = rows.select("timestamp", "value", "use.*")
+        used = rows if used is None else used.unionByName(rows)
+    named = F.array(*[F.struct(F.lit(s.name).alias("name"), F.lit(s.agg).alias("agg")) for s in specs])
+    groups = (
+        used.join(proxies.select("app").distinct(), "app")
+        .groupBy("app", "spec", "labels", "timestamp")
+        .agg(F.sum("value").alias("sum"), F.avg("value").alias("avg"))
+        .withColumn("of", F.get(named, F.col("spec")))
+    )
+    points = groups.groupBy("app", F.col("of.name").alias("metric_name"), "labels", "timestamp").agg(
+        F.max(F.when(F.col("of.agg") == "sum", F.col("sum")).otherwise(F.col("avg"))).alias("value")
+    )
     return to_records(points)

@@ -417,11 +417,3 @@ def lake_hour_gaps(records: DataFrame, metrics=("request_count", "error_count"))
     return hours.join(stored, ["app", "metric_name", "ms"], "left_anti").select(
         "app", "metric_name", T.from_epoch_ms("ms").alias("timestamp")
     )
-
-
-def lake_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LAKE_COLUMNS)
-
-
-def record_columns(df: DataFrame) -> DataFrame:
-    return df.select(*RECORD_COLUMNS)

@@ -6,8 +6,8 @@ order, so every operator works on the key-sorted list (``sorted_labels``).
 
 Windowed evaluation avoids a range join.  Samples are first summarised per
 series into buckets of ``g = gcd(window, step)`` milliseconds aligned on the
-grid; each bucket then belongs to a known, contiguous run of grid instants, so
-one bounded ``explode`` replaces the join.
+grid; a window is then a range of whole buckets, read by a window frame over
+them.
 
 Raw samples are shuffled once, on (series, bucket), never on the series alone:
 a series that carries a large share of all rows still spreads over as many
@@ -170,6 +170,27 @@ def _bucket_index(ts_ms: Column, grid: Grid, window_ms: int) -> Column:
     return F.ceil((ts_ms - F.lit(grid.start_ms)) / F.lit(g)).cast("long")
 
 
+def summarise(samples: DataFrame, bucket_ms: int, origin_ms: int = 0) -> DataFrame:
+    """One row per series and bucket ``j`` with a sample: their number, the first and the
+    last one, the smallest, largest and summed value, and ``resets``, the sum of the values
+    that came right before a drop inside the bucket.
+
+    NaN values are dropped, and one (the largest) value counts per series and millisecond."""
+    s = _dedup_for_evaluation(samples, bucket_ms, origin_ms)
+    before = F.lag("value").over(Window.partitionBy(*SERIES, "j").orderBy("ts_ms"))
+    return s.withColumn("reset", F.when(F.col("value") < before, before).otherwise(0.0)).groupBy(*SERIES, "j").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("ts_ms").alias("t_first"),
+        F.min_by("value", "ts_ms").alias("v_first"),
+        F.max("ts_ms").alias("t_last"),
+        F.max_by("value", "ts_ms").alias("v_last"),
+        F.sum("reset").alias("resets"),
+        F.min("value").alias("v_min"),
+        F.max("value").alias("v_max"),
+        F.sum("value").alias("v_sum"),
+    )
+
+
 def counter_increase(
     samples: DataFrame, window, grid: Grid, extrapolate: bool = True
 ) -> DataFrame:
@@ -181,48 +202,53 @@ def counter_increase(
     previous value at every drop; the result is extrapolated towards both window
     edges (by at most half a sample gap when the edge is far, never below zero).
     """
+    g = math.gcd(T.duration_ms(window), grid.step_ms)
+    return bucket_increase(summarise(samples, g, grid.start_ms), g, window, grid, extrapolate)
+
+
+def bucket_increase(buckets: DataFrame, bucket_ms: int, window, grid: Grid, extrapolate: bool = True) -> DataFrame:
+    """:func:`counter_increase` from the buckets of :func:`summarise`, which start at the
+    grid's start and divide its step and the window.
+
+    Buckets stay single rows.  Where a series has none at an instant that still sees an
+    earlier one, an empty row marks the instant.  A frame of range ``window`` then sums up
+    the buckets before each instant."""
     w_ms = T.duration_ms(window)
-    g, _, _ = _bucket_plan(w_ms, grid)
-    s = _dedup_for_evaluation(samples, g, grid.start_ms)
-    in_bucket = Window.partitionBy(*SERIES, "j").orderBy("ts_ms")
-    prev = F.lag("value").over(in_bucket)
-    s = s.withColumn("corr", F.when(F.col("value") < prev, prev).otherwise(F.lit(0.0)))
-    # Per bucket: count, first and last sample, and the reset corrections
-    # inside the bucket.  The correction of a bucket's first sample refers to
-    # the previous bucket's last sample; it is found on the bucket summaries,
-    # kept apart, and dropped again for the first bucket of each window.
-    buckets = s.groupBy(*SERIES, "j").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("ts_ms").alias("t_first"),
-        F.min_by("value", "ts_ms").alias("v_first"),
-        F.max("ts_ms").alias("t_last"),
-        F.max_by("value", "ts_ms").alias("v_last"),
-        F.sum("corr").alias("corr_inside"),
-    )
-    before = F.lag("v_last").over(Window.partitionBy(*SERIES).orderBy("j"))
-    buckets = buckets.withColumn(
-        "corr_first", F.when(F.col("v_first") < before, before).otherwise(F.lit(0.0))
-    ).withColumn("corr_sum", F.col("corr_inside") + F.col("corr_first"))
-    per_instant = (
-        buckets.withColumn("k", F.explode(_instants_of_bucket(F.col("j"), grid, w_ms)))
-        .groupBy(*SERIES, "k")
-        .agg(
-            F.sum("n").alias("n"),
-            F.min("t_first").alias("t_first"),
-            F.min_by("v_first", "t_first").alias("first"),
-            F.max("t_last").alias("t_last"),
-            F.max_by("v_last", "t_last").alias("last"),
-            (F.sum("corr_sum") - F.min_by("corr_first", "t_first")).alias("resets"),
+    if w_ms % bucket_ms or grid.step_ms % bucket_ms:
+        raise ValueError(f"buckets of {bucket_ms} ms divide neither a window of {w_ms} ms nor steps of {grid.step_ms} ms")
+    per_step, per_window = grid.step_ms // bucket_ms, w_ms // bucket_ms
+    by_series = Window.partitionBy(*SERIES).orderBy("j")
+    # A drop between two buckets counts in all windows but those that start with the second.
+    before = F.lag("v_last").over(by_series)
+    edge = F.when(F.col("v_first") < before, before).otherwise(0.0)
+    seen_until = F.least(F.lead("j").over(by_series) - 1, F.col("j") + per_window - 1, F.lit(grid.last_k * per_step))
+    next_instant = F.greatest(F.ceil((F.col("j") + 1) / per_step), F.lit(0)).cast("long") * per_step
+    instants = F.when(next_instant <= seen_until, F.sequence(next_instant, seen_until, F.lit(per_step).cast("long")))
+    rows = (
+        buckets.select(
+            *SERIES, "j", instants.alias("instants"),
+            F.struct("n", "t_first", "v_first", "t_last", "v_last", edge.alias("edge"), (F.col("resets") + edge).alias("resets")).alias("bucket"),
         )
-        .where(F.col("n") >= 2)
+        .withColumn("at", F.explode(F.concat(F.array("j"), F.coalesce("instants", F.array().cast("array<long>")))))
+        .select(*SERIES, "at", F.when(F.col("at") == F.col("j"), F.col("bucket")).alias("bucket"))
     )
-    t_ms = F.lit(grid.start_ms) + F.col("k") * F.lit(grid.step_ms)
-    value = _extrapolated(per_instant, t_ms, w_ms) if extrapolate else (
-        F.col("last") - F.col("first") + F.col("resets")
+    seen = Window.partitionBy(*SERIES).orderBy("at").rangeBetween(1 - per_window, 0)
+    per_instant = rows.select(
+        *SERIES, "at",
+        F.sum("bucket.n").over(seen).alias("n"),
+        F.first("bucket", ignorenulls=True).over(seen).alias("one"),
+        F.last("bucket", ignorenulls=True).over(seen).alias("other"),
+        F.sum("bucket.resets").over(seen).alias("resets"),
+    ).where((F.col("at") % per_step == 0) & F.col("at").between(0, grid.last_k * per_step) & (F.col("n") >= 2)).select(
+        *SERIES, "n", (F.lit(grid.start_ms) + F.col("at") * bucket_ms).alias("t_ms"),
+        F.col("one.t_first").alias("t_first"), F.col("one.v_first").alias("first"),
+        F.col("other.t_last").alias("t_last"), F.col("other.v_last").alias("last"),
+        (F.col("resets") - F.col("one.edge")).alias("resets"),
     )
-    return per_instant.select(
-        "metric", "labels", T.from_epoch_ms(t_ms).alias("timestamp"), value.alias("value")
+    value = _extrapolated(per_instant, F.col("t_ms"), w_ms) if extrapolate else (
+        F.col("last") - F.col("first") + F.col("resets")
     )
+    return per_instant.select(*SERIES, T.from_epoch_ms("t_ms").alias("timestamp"), value.alias("value"))
 
 
 def _extrapolated(df: DataFrame, t_ms: Column, w_ms: int) -> Column:

@@ -306,16 +306,6 @@ def sql_over_metrics(spark: SparkSession, root: str,
     return spark.sql(sql, args=args) if args else spark.sql(sql)
 
 
-def sql_over(records: DataFrame, sql: str, view: str = "metrics_data", args: dict | None = None) -> DataFrame:
-    """Expose ``records`` as ``view`` and run ``sql`` (named parameters via ``args``)."""
-    records.createOrReplaceTempView(view)
-    spark = records.sparkSession
-    return spark.sql(sql, args=args) if args else spark.sql(sql)
-
-
-# ----------------------------------------------------------- lake listing
-
-
 def path_keys(spark: SparkSession, root: str) -> DataFrame:
     return lake.path_keys(Tables(spark, root).lake_files)
 

@@ -15,6 +15,10 @@ from lakemetrics.functions import times as T
 from lakemetrics.operators import metrics as M
 from lakemetrics.operators import quality as Q
 from lakemetrics.operators import series as S
+from lakemetrics.operators import summaries as H
+from lakemetrics.schema import LAKE_COLUMNS
+from lakemetrics.session import work_dir
+from lakemetrics.sources import lake
 from lakemetrics.sources.tables import Tables
 
 PERIOD_START = "2026-03-01T00:00:00Z"
@@ -31,8 +35,6 @@ def clean_samples(spark: SparkSession, root: str) -> DataFrame:
     """One value per series and millisecond, flagging redelivered rows and
     conflicting values.  The rows are stored in one pass; those in conflict go to a
     quarantine folder of their own."""
-    from lakemetrics.session import work_dir
-
     cleaned = S.clean_samples(_samples(spark, root))
     # Kept as a number, since stored timestamps may be cut to milliseconds.
     stored = cleaned.withColumn("received_at", F.unix_micros("received_at")).withColumn("quarantine", F.col("conflict"))
@@ -78,22 +80,38 @@ def avg_by(spark: SparkSession, root: str, by=("apiproxy", "environment")) -> Da
 
 
 def samples_to_lake(spark: SparkSession, root: str, lake_root: str | None = None,
-                    grid: S.Grid = HOURLY, compression: str = "snappy") -> DataFrame:
-    """Evaluate every usable configured definition over raw samples for every
-    configured proxy and upsert the results into a partitioned lake; a re-run
-    replaces the same points and so adds no duplicates.  Returns the lake."""
-    from lakemetrics.schema import LAKE_COLUMNS
-    from lakemetrics.session import work_dir
-    from lakemetrics.sources import lake
+                    grid: S.Grid = HOURLY, compression: str = "snappy", summary_root: str | None = None) -> DataFrame:
+    """Evaluate every usable configured definition for every configured proxy and upsert
+    the results into a partitioned lake; a re-run replaces the same points and so adds no
+    duplicates.  Returns the lake.
 
+    Samples are read once, to summarise them by the hour.  With ``summary_root``, the
+    summaries stored there are used instead."""
     t = Tables(spark, root)
     specs = M.specs_from_definitions(t.metric_definitions)
-    recs = M.definition_records(t.metric_samples, t.api_proxies, specs, grid)
+    if summary_root:
+        summaries = H.read_summaries(spark, summary_root)
+    else:
+        used = _samples(spark, root, sorted({s.source_metric for s in specs}))
+        summaries = lake.stage(H.hourly_summaries(used), "summaries")
+    recs = M.definition_records(summaries, t.api_proxies, specs, grid)
     lake_root = lake_root or work_dir(spark, "samples-lake")
     lake.upsert_range(recs.select(*LAKE_COLUMNS), lake_root, compression)
     return lake.read_lake(spark, lake_root)
 
 
+def series_summaries_to_lake(spark: SparkSession, root: str, summary_root: str | None = None,
+                             grid: S.Grid = HOURLY) -> DataFrame:
+    """Add all samples to a store of hourly summaries and return them.  The hourly request
+    counts that follow from them are stored beside, as ``hourly_request_count``."""
+    summary_root = summary_root or work_dir(spark, "series-summaries")
+    H.add_samples(_samples(spark, root), summary_root)
+    summaries = H.read_summaries(spark, summary_root)
+    hourly = M.definition_records(summaries, _proxies(spark, root), [M.HOURLY_REQUEST_COUNT], grid)
+    hourly.select("app", "timestamp", "value").write.mode("overwrite").parquet(f"{summary_root}/hourly_request_count")
+    return summaries
+
+
 def _proxies(spark, root):
     return Tables(spark, root).api_proxies
 
@@ -284,6 +302,19 @@ SELECT metric, list_sort(labels) AS labels, make_timestamp((epoch_us(ts) // 1000
   min(received_at) AS received_at
 FROM metric_samples GROUP BY metric, list_sort(labels), epoch_us(ts) // 1000"""
 
+SERIES_SUMMARIES_SQL = """
+WITH s AS (
+    SELECT metric, list_sort(labels) AS labels, epoch_us(ts) // 1000 AS ts_ms, max(value) AS value
+    FROM metric_samples WHERE isfinite(value) OR isinf(value) GROUP BY ALL),
+  h AS (SELECT *, ((ts_ms + 3599999) // 3600000) * 3600000 AS h_ms FROM s),
+  l AS (SELECT *, lag(value) OVER (PARTITION BY metric, labels, h_ms ORDER BY ts_ms) AS before FROM h)
+SELECT metric, labels, make_timestamp(h_ms * 1000) AS timestamp, count(*) AS n_samples,
+  make_timestamp(min(ts_ms) * 1000) AS first_ts, arg_min(value, ts_ms) AS first_value,
+  make_timestamp(max(ts_ms) * 1000) AS last_ts, arg_max(value, ts_ms) AS last_value,
+  coalesce(sum(before) FILTER (value < before), 0) AS reset_sum,
+  min(value) AS min_value, max(value) AS max_value, sum(value) AS sum_value
+FROM l GROUP BY metric, labels, h_ms"""
+
 LATE_HOURS_TO_RECOLLECT_SQL = """
 WITH s AS (
     SELECT p.app, epoch_us(ts) // 1000 AS ts_ms, epoch_us(received_at) // 1000 AS rx_ms

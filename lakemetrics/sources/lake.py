@@ -352,14 +352,9 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, path)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     return _fs_glob(spark, pattern)
-
