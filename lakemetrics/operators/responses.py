@@ -194,34 +194,33 @@ def strict_success(classified: DataFrame, result_types) -> Column:
     )
 
 
-def range_records(responses: DataFrame) -> DataFrame:
-    """Lake records from saved range answers.
-
-    Every failed answer drops its unit (run, app, slice).  Of the runs that answered
-    one (app, metric, slice), the one with the latest answer counts, with all queries
-    that it asked under that name.  Points
-    shared by neighbouring slices are stored once, the largest value winning
-    (NaN above all)."""
-    from lakemetrics.operators.records import to_records
-
-    c = classify_responses(responses.where(F.col("kind") == "range"))
-    c = c.withColumn("ok_", strict_success(c, ("matrix",)))
-    bad_units = c.where(~F.col("ok_")).select(*UNIT).distinct()
-    good = c.join(bad_units, UNIT, "left_anti")
-    latest = Window.partitionBy("app", "metric_name", "slice_start").orderBy(
-        F.desc("fetched_at"), F.desc("run_id"), F.desc("request_id")
-    )
-    asked = Window.partitionBy("app", "metric_name", "slice_start", "run_id", "query").orderBy(
-        F.desc("fetched_at"), F.desc("request_id")
-    )
-    chosen = (
+def latest_answers(good: DataFrame, *within: str) -> DataFrame:
+    """Of the runs that answered one (app, metric, slice), all queries of the one with the
+    latest answer; each query once.  ``within`` narrows what counts as one slice."""
+    piece = [*within, "app", "metric_name", "slice_start"]
+    latest = Window.partitionBy(*piece).orderBy(F.desc("fetched_at"), F.desc("run_id"), F.desc("request_id"))
+    asked = Window.partitionBy(*piece, "run_id", "query").orderBy(F.desc("fetched_at"), F.desc("request_id"))
+    return (
         good.withColumn("last_run", F.first("run_id").over(latest))
         .where(F.col("run_id").eqNullSafe(F.col("last_run")))
-        .withColumn("rk", F.row_number().over(asked))
-        .where(F.col("rk") == 1)
+        .withColumn("place", F.row_number().over(asked))
+        .where("place = 1")
+        .drop("last_run", "place")
     )
-    points = decode_points(chosen, ["app", "metric_name"])
-    return dedupe_points(to_records(points))
+
+
+def range_records(classified: DataFrame) -> DataFrame:
+    """Lake records from saved range answers that are classified.
+
+    Every failed answer drops its unit (run, app, slice).  Of several runs, the latest
+    counts.  Points shared by neighbouring slices are stored once, the largest value
+    winning (NaN above all)."""
+    from lakemetrics.operators.records import to_records
+
+    succeeded = strict_success(classified, ("matrix",))
+    bad_units = classified.where(~F.coalesce(succeeded, F.lit(False))).select(*UNIT).distinct()
+    good = classified.join(bad_units, UNIT, "left_anti")
+    return dedupe_points(to_records(decode_points(latest_answers(good), ["app", "metric_name"])))
 
 
 def collected_records(answers: DataFrame, unit) -> DataFrame:

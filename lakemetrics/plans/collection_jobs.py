@@ -113,14 +113,19 @@ def validate_definitions(spark: SparkSession, root: str) -> DataFrame:
 
 def range_backfill_to_lake(spark: SparkSession, root: str, lake_root: str | None = None,
                            compression: str = "snappy",
-                           row_group_bytes: int = lake.DEFAULT_ROW_GROUP_BYTES) -> DataFrame:
+                           row_group_bytes: int = lake.DEFAULT_ROW_GROUP_BYTES,
+                           report_root: str | None = None) -> DataFrame:
     """Upsert the points of saved range answers into a lake (dropping failed
-    units) and return the lake's content."""
+    units) and return the lake's content.  The units that failed are stored with their errors
+    in ``report_root``, a folder outside the lake."""
     from lakemetrics.session import work_dir
 
     lake_root = lake_root or work_dir(spark, "range-lake")
-    recs = R.range_records(_responses(spark, root))
-    lake.upsert_range(recs.select(*LAKE_COLUMNS), lake_root, compression, row_group_bytes)
+    # Both the failed units and the points need every answer's outcome.
+    classified = lake.stage(R.classify_responses(_responses(spark, root).where("kind = 'range'")).drop("body"), "classified")
+    failed = R.collection_report(classified).where(F.col("status") == "failed")
+    failed.write.mode("overwrite").parquet(report_root or work_dir(spark, "failed-units"))
+    lake.upsert_range(R.range_records(classified).select(*LAKE_COLUMNS), lake_root, compression, row_group_bytes)
     return lake.read_lake(spark, lake_root)
 
 
@@ -140,7 +145,7 @@ def instant_snapshot_to_lake(spark: SparkSession, root: str, lake_root: str | No
 # ------------------------------------------------------------ collection
 
 
-def _ask(spark, root, requests, run_id, base_url, fetch, parallelism) -> DataFrame:
+def _ask(spark, root, requests, run_id, base_url, fetch, parallelism, wait_s) -> DataFrame:
     """Answers of the server at ``base_url``; without one, of the recorded replies."""
     from lakemetrics.sources import metrics_server as MS
     from lakemetrics.sources.recorded_replies import recorded_answers
@@ -148,12 +153,12 @@ def _ask(spark, root, requests, run_id, base_url, fetch, parallelism) -> DataFra
     if base_url is None:
         answers = recorded_answers(requests, Tables(spark, root).server_replies, run_id)
     else:
-        answers = MS.fetch_answers(requests, base_url, run_id, fetch=fetch, parallelism=parallelism)
+        answers = MS.fetch_answers(requests, base_url, run_id, fetch=fetch, parallelism=parallelism, wait_s=wait_s)
     return lake.stage(answers, "answers")
 
 
 def collect_range(spark: SparkSession, root: str, base_url: str | None = None, lake_root: str | None = None,
-                  run_id: int = 1, fetch=None, parallelism: int = 8) -> DataFrame:
+                  run_id: int = 1, fetch=None, parallelism: int = 8, wait_s: float = 0.5) -> DataFrame:
     """The collector's range mode: ask for every valid requested range, slice and
     definition, upsert the points into the lake and return the run's report.  One
     failed answer discards its unit, which is a slice of one requested range."""
@@ -162,7 +167,7 @@ def collect_range(spark: SparkSession, root: str, base_url: str | None = None, l
 
     unit = ["run_id", "range_id", "app", "slice_start"]
     requests = MS.range_requests(B.expand_requests(_valid(spark, root), Tables(spark, root).metric_definitions))
-    answers = _ask(spark, root, requests, run_id, base_url, fetch, parallelism)
+    answers = _ask(spark, root, requests, run_id, base_url, fetch, parallelism, wait_s)
     lake.upsert_range(R.collected_records(answers, unit).select(*LAKE_COLUMNS), lake_root or work_dir(spark, "range-lake"))
     return R.collection_report(R.classify_responses(answers), unit)
 
@@ -174,7 +179,7 @@ def latest_recorded_instant(spark: SparkSession, root: str) -> int:
 
 
 def collect_instant(spark: SparkSession, root: str, base_url: str | None = None, at=None,
-                    lake_root: str | None = None, run_id: int = 1, fetch=None, parallelism: int = 8) -> DataFrame:
+                    lake_root: str | None = None, run_id: int = 1, fetch=None, parallelism: int = 8, wait_s: float = 0.5) -> DataFrame:
     """The collector's instant mode: ask for every configured proxy and definition at
     ``at`` (default: now, which for recorded replies is their last instant), store the
     day's snapshot of each proxy in a lake of its own and return the run's report."""
@@ -187,7 +192,7 @@ def collect_instant(spark: SparkSession, root: str, base_url: str | None = None,
         at = latest_recorded_instant(spark, root) if base_url is None else int(time.time() * 1000)
     t = Tables(spark, root)
     requests = MS.instant_requests(t.api_proxies, t.metric_definitions, at)
-    answers = _ask(spark, root, requests, run_id, base_url, fetch, parallelism)
+    answers = _ask(spark, root, requests, run_id, base_url, fetch, parallelism, wait_s)
     records = R.dedupe_points(R.snapshot_records(answers))
     lake.write_snapshot(records.select(*LAKE_COLUMNS), lake_root or work_dir(spark, "snapshot-lake"))
     return R.collection_report(R.classify_responses(answers))

@@ -317,15 +317,15 @@ FROM l GROUP BY metric, labels, h_ms"""
 
 LATE_HOURS_TO_RECOLLECT_SQL = """
 WITH s AS (
-    SELECT p.app, epoch_us(ts) // 1000 AS ts_ms, epoch_us(received_at) // 1000 AS rx_ms
+    SELECT p.app, epoch_us(ts) // 1000 AS ts_ms, epoch_us(received_at) AS rx_us
     FROM metric_samples m JOIN (SELECT DISTINCT app FROM api_proxies) p
       ON list_filter(m.labels, lambda e: e.key = 'app')[1].value = p.app
     WHERE m.metric = 'istio_requests_total' AND (isfinite(m.value) OR isinf(m.value))),
   g AS (""" + HOURLY_GRID_SQL + """)
 SELECT app, make_timestamp(t_ms * 1000) AS timestamp, count(*) AS n_late,
-  max((rx_ms - t_ms) // 1000) AS max_delay_s
+  max((rx_us - t_ms * 1000) // 1000000) AS max_delay_s
 FROM s JOIN g ON s.ts_ms > g.t_ms - 3600000 AND s.ts_ms <= g.t_ms
-WHERE rx_ms > t_ms + 600000
+WHERE rx_us > (t_ms + 600000) * 1000
 GROUP BY ALL"""
 
 UNCONFIGURED_SERIES_SQL = """

@@ -10,6 +10,9 @@ rows of other slices in the same partition survive.  One writer per root.
 
 from __future__ import annotations
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -323,26 +326,48 @@ def scan_glob(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def export_csv(rows: DataFrame, path: str, order=("timestamp",)) -> bool:
-    """Write the rows as CSV files with a header and no index, in parallel; the names of
-    the files follow the order of the rows.  An empty selection writes nothing; returns
-    whether anything was written.
-
-    Timestamps are written as ISO text with milliseconds and offset, so reading
-    back with the header and a schema gives the same instants."""
-    if rows.limit(1).count() == 0:
+    """Write the rows to one CSV file with a header line and no index, in order.  An empty
+    selection writes nothing; returns whether anything was written.
+
+    Rows are sorted and written out in parallel, as parts that follow each other; only
+    the finished bytes are then copied, a buffer at a time, into the one file.  Timestamps
+    are ISO text with milliseconds and offset, so reading back with the header and
+    a schema gives the same instants."""
+    spark = rows.sparkSession
+    if rows.isEmpty():
         return False
+    parts = work_dir(spark, "csv-parts")
     (
         rows.orderBy(*order)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
+        .write.option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
-        .csv(path)
+        .csv(parts)
     )
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n", escapechar="\\", doublequote=False).writerow(rows.columns)
+    _join_files(spark, header.getvalue().encode(), sorted(_fs_glob(spark, f"{parts}/part-*")), path)
     return True
 
 
+def _join_files(spark: SparkSession, start: bytes, files: list[str], path: str) -> None:
+    """Write ``start`` and then the files to one new file."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    target = hadoop.fs.Path(path)
+    out = target.getFileSystem(conf).create(target, True)
+    try:
+        out.write(bytearray(start))
+        for name in files:
+            source = hadoop.fs.Path(name)
+            part = source.getFileSystem(conf).open(source)
+            try:
+                hadoop.io.IOUtils.copyBytes(part, out, conf, False)
+            finally:
+                part.close()
+    finally:
+        out.close()
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (
         spark.read.schema(schema)

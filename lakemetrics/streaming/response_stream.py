@@ -87,7 +87,7 @@ class ResponseStream:
         # Answers that can hold points of those partitions: slices starting that day or the day before.
         need = parts.select("app", F.explode(F.array("pday", F.date_sub("pday", 1))).alias("sday")).distinct()
         answers = stored.where(F.col("kind") == "range").join(need, ["app", "sday"], "left_semi")
-        recs = R.range_records(answers.drop("sday", "batch"))
+        recs = R.range_records(R.classify_responses(answers.drop("sday", "batch")))
         recs = recs.withColumn("pday", T.folder_day("year", "month", "day")).join(
             parts, ["app", "pday"], "left_semi"
         )

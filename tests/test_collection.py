@@ -52,7 +52,7 @@ def test_collect_range_stores_successful_units(spark, small):
     from lakemetrics.sources.tables import Tables
 
     apps = sorted(r.app for r in Tables(spark, small).backfill_ranges.select("app").distinct().collect())
-    report = CJ.collect_range(spark, small, "http://metrics:9090", root, run_id=1, fetch=fake_server(apps[0]))
+    report = CJ.collect_range(spark, small, "http://metrics:9090", root, run_id=1, fetch=fake_server(apps[0]), wait_s=0)
     statuses = {r.status for r in report.collect()}
     assert statuses <= {"ok", "failed"}
     stored = lake.read_lake(spark, root)

@@ -85,7 +85,7 @@ def test_error_text_of_a_body_with_another_status(spark):
 
 def test_definitions_that_share_a_name_both_count(spark):
     rows = [answer(1, 1, "a", 200, matrix("4", 1)), answer(2, 2, "a", 200, matrix("4", 2)), answer(3, 2, "b", 200, matrix("5", 3))]
-    got = responses.range_records(spark.createDataFrame(rows, ANSWERS))
+    got = responses.range_records(responses.classify_responses(spark.createDataFrame(rows, ANSWERS)))
     assert rows_of(got, ["value"]) == [(2.0,), (3.0,)]
 
 
@@ -101,12 +101,15 @@ def test_csv_keeps_outer_spaces(spark):
     assert lake.export_csv(df, path) and rows_of(lake.read_csv(spark, path, df.schema)) == rows_of(df)
 
 
-def test_csv_export_writes_ordered_parts_in_parallel(spark, tmp_path):
+def test_csv_is_one_ordered_file_with_one_header(spark, tmp_path):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
+    rows = spark.range(999, -1, -1, 4).selectExpr("id", "'a,b' AS `odd, name`")
     try:
-        assert lake.export_csv(spark.range(999, -1, -1, 4), str(tmp_path / "out"), order=("id",))
+        assert lake.export_csv(rows, str(tmp_path / "out.csv"), order=("id",))
     finally:
         spark.conf.unset(setting)
-    parts = [[int(x) for x in p.read_text().split()[1:]] for p in sorted((tmp_path / "out").glob("part-*.csv"))]
-    assert len(parts) > 1 and [x for part in parts for x in part] == list(range(1000))
+    lines = (tmp_path / "out.csv").read_text().splitlines()
+    assert lines == ['id,"odd, name"', *(f'{i},"a,b"' for i in range(1000))]
+    assert not lake.export_csv(rows.where("false"), str(tmp_path / "none.csv"), order=("id",))
+    assert not (tmp_path / "none.csv").exists()
