@@ -9,8 +9,6 @@ data column would not.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -361,24 +359,34 @@ def paginate(selection: DataFrame, page: int, page_size: int = 25, order=None) -
     """One 1-based page of the ordered rows; a page past the end becomes the
     last page.  ``row_no`` is the position in the whole ordering.
 
-    ``order`` starts with the timestamp, ascending.  Rows are counted by UTC day first, and
-    only the days that the page touches are sorted, however deep it lies."""
+    ``order`` starts with the timestamp, ascending.  Rows are counted by UTC day, then
+    within the days that the page touches by hour, and so on down to the millisecond, until
+    little more than the page is left to sort."""
     order = order or time_order(selection)
-    day = T.utc_day("timestamp")
-    counts = [(r["day"], r["count"]) for r in selection.groupBy(day.alias("day")).count().collect()]
-    pages = max(1, -(-sum(n for _, n in counts) // page_size))
-    skip = (min(max(page, 1), pages) - 1) * page_size
-    touched, earlier, seen = [], 0, 0
-    # Rows without a time come first, as in an ascending sort.
-    for value, n in sorted(counts, key=lambda c: (c[0] is not None, c[0])):
-        if seen + n <= skip:
-            earlier += n
-        elif seen < skip + page_size:
-            touched.append(day.eqNullSafe(F.lit(value)))
-        seen += n
-    on_page = reduce(or_, touched, F.lit(False))
-    inside = skip - earlier
-    rows = selection.where(on_page).orderBy(*order).limit(inside + page_size).offset(inside)
+    skip, earlier, left = None, 0, selection
+    for unit in (T.MS_PER_DAY, T.MS_PER_HOUR, 60_000, 1000, 1):
+        start = (F.floor(T.epoch_ms("timestamp") / unit) * unit).alias("start")
+        # Rows without a time come first, as in an ascending sort.
+        counts = sorted(left.groupBy(start).count().collect(), key=lambda r: (r["start"] is not None, r["start"]))
+        if skip is None:
+            pages = max(1, -(-sum(r["count"] for r in counts) // page_size))
+            skip = (min(max(page, 1), pages) - 1) * page_size
+        touched, seen = [], earlier
+        for r in counts:
+            if seen + r["count"] <= skip:
+                earlier += r["count"]
+            elif seen < skip + page_size:
+                touched.append(r)
+            seen += r["count"]
+        times = [r["start"] for r in touched if r["start"] is not None]
+        inside = F.lit(False)
+        if times:
+            inside = F.col("timestamp").between(T.from_epoch_ms(F.lit(times[0])), T.from_epoch_ms(F.lit(times[-1] + unit)) - F.expr("INTERVAL 1 MICROSECOND"))
+        left = left.where(inside | F.col("timestamp").isNull() if len(times) < len(touched) else inside)
+        if sum(r["count"] for r in touched) <= 4 * page_size:
+            break
+    at = skip - earlier
+    rows = left.orderBy(*order).limit(at + page_size).offset(at)
     return rows.withColumn(
         "row_no", F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(skip)
     )
