@@ -21,7 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import filled, let, matches
+from .text import filled, let, matches, running
 
 #: Possessive forms of the plain patterns, which find the same matches in linear time.
 CERTAIN = {
@@ -47,6 +47,7 @@ JOINED, SHORTEST, LONGEST = 8, 9, 42
 
 #: Characters in front of a span that count as its context.
 CONTEXT = 24
+CHUNK = 1024
 
 #: Made-up examples: kind, private or not, context, span.  # is a digit, ~ a digit or a-f, ^ a letter or digit, * a small letter.
 TEMPLATES = [
@@ -168,6 +169,19 @@ def best_apart(candidates: Column) -> Column:
     return F.aggregate(ordered, none, lambda taken, c: F.when(overlaps(c, taken), taken).otherwise(F.array_append(taken, c)))
 
 
+def clusters(spans: Column) -> Column:
+    """Spans in order of their start, cut wherever one starts after all before it have ended.
+    Only spans of one cluster can overlap."""
+    def cut(ends: Column) -> Column:
+        places = F.filter(
+            F.transform(spans, lambda s, i: F.when(s.start >= F.coalesce(F.get(ends, i - 1), F.lit(0)), i)), lambda i: i.isNotNull()
+        )
+        size = lambda firsts, k: F.coalesce(F.get(firsts, k + 1), F.size(spans)) - F.get(firsts, k)
+        return let(places, lambda firsts: F.transform(firsts, lambda f, k: F.slice(spans, f + 1, size(firsts, k))))
+
+    return let(running(F.transform(spans, lambda s: s.end), F.greatest), cut)
+
+
 class CandidateModel:
     """Boosted trees with a threshold for each kind of candidate."""
 
@@ -209,15 +223,20 @@ class CandidateModel:
         if kind not in self.thresholds:
             return none
 
-        def scored(m: Column) -> Column:
+        def scored(m: Column, chunks: Column) -> Column:
             first = F.greatest(m.start - CONTEXT, F.lit(0))
-            context = F.substr(text, (first + 1).cast("int"), (m.start - first).cast("int"))
+            chunk = F.floor(first / CHUNK).cast("int")
+            near = F.concat(F.get(chunks, chunk), F.coalesce(F.get(chunks, chunk + 1), F.lit("")))
+            context = F.substr(near, (first % CHUNK + 1).cast("int"), (m.start - first).cast("int"))
             score = let(F.array(*features(context, m.found)), self.score)
             return F.struct(F.lit(kind).alias("kind"), m.start.alias("start"), m.end.alias("end"), score.alias("score"))
 
         found = matches(text, POSSIBLE[kind])
         found = let(found, joins) if kind == "number" else found
-        counts = F.filter(F.transform(found, scored), lambda c: c.score >= self.thresholds[kind] - 1e-9)
+        # A place far into a text is slow to reach, so contexts come from short chunks.
+        chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+        candidates = let(chunks, lambda cs: F.transform(found, lambda m: scored(m, cs)))
+        counts = F.filter(candidates, lambda c: c.score >= self.thresholds[kind] - 1e-9)
         return F.when(text.rlike(HINTS[kind]), counts).otherwise(none)
 
 
@@ -233,13 +252,20 @@ def find_private(docs: DataFrame, model: CandidateModel, id_col="doc_id", text_c
     sure = F.concat(*[label(certain(F.col("text"), k), k) for k in CERTAIN])
     more = F.concat(*[model.accepted(F.col("text"), k) for k in POSSIBLE])
 
-    def apart(sure: Column) -> Column:
-        free = F.filter(more, lambda m: ~F.exists(sure, lambda s: (m.start < s.end) & (s.start < m.end)))
-        by_start = lambda best: F.array_sort(best, lambda a, b: (a.start - b.start).cast("int"))
-        added = lambda best: F.concat(*[label(F.filter(best, lambda c: c.kind == k), k) for k in POSSIBLE])
-        return F.concat(sure, let(by_start(best_apart(free)), added))
+    span = "struct<start:long,end:long,kind:string,score:double>"
+    known = F.transform("sure", lambda s: F.struct(s.start, s.end, s.kind, F.lit(None).cast("double")).cast(span))
+    proposed = F.transform(more, lambda m: F.struct(m.start, m.end, m.kind, m.score).cast(span))
+
+    def chosen(together: Column) -> Column:
+        taken = F.filter(together, lambda s: s.score.isNull())
+        free = lambda taken: F.filter(together, lambda m: m.score.isNotNull() & ~F.exists(taken, lambda s: (m.start < s.end) & (s.start < m.end)))
+        best = best_apart(let(taken, free))
+        return F.sort_array(F.transform(best, lambda c: F.struct(c.start.alias("start"), c.end.alias("end"), c.kind.alias("kind"))))
 
-    some = rows.select("id", F.when(F.col("text").rlike(r"[0-9@]|[\[(]at[\])]"), let(sure, apart)).alias("spans"))
+    by_place = let(F.sort_array(F.concat(known, proposed)), clusters)
+    added = lambda best: F.concat(*[label(F.filter(best, lambda c: c.kind == k), k) for k in POSSIBLE])
+    rows = rows.select("id", "text", F.when(F.col("text").rlike(r"[0-9@]|[\[(]at[\])]"), sure).alias("sure"))
+    some = rows.select("id", F.concat("sure", let(F.flatten(F.transform(by_place, chosen)), added)).alias("spans"))
     return some.select(F.col("id").alias(id_col), F.coalesce("spans", F.array().cast("array<struct<kind:string,start:long,end:long>>")).alias("spans"))
 
 

@@ -37,29 +37,35 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def running_sum(values: Column) -> Column:
-    """Sums of an array of numbers up to and including each element.
+def running(values: Column, both, kind="long") -> Column:
+    """Each element combined by ``both`` with all before it, such as running sums or maxima.
 
-    Summed in blocks, because adding to a long array copies it each time."""
+    Combined in blocks, because adding to a long array copies it each time."""
     block = 256
+    onto = lambda before, x: F.coalesce(both(before, x), x)
 
     def add_up(xs: Column) -> Column:
-        none = F.array().cast("array<long>")
-        return F.aggregate(xs, none, lambda sums, x: F.array_append(sums, x + F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0))))
+        none = F.array().cast(f"array<{kind}>")
+        return F.aggregate(xs, none, lambda sums, x: F.array_append(sums, onto(F.get(sums, F.size(sums) - 1), x)))
 
     def all_blocks(xs: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(xs), F.lit(1)), F.lit(block))
         return F.transform(starts, lambda i: add_up(F.slice(xs, i, F.lit(block))))
 
     def joined(sums: Column) -> Column:
-        before = add_up(F.transform(sums, lambda s: F.coalesce(F.get(s, F.size(s) - 1), F.lit(0))))
+        before = add_up(F.filter(F.transform(sums, lambda s: F.get(s, F.size(s) - 1)), lambda x: x.isNotNull()))
         return let(before, lambda b: F.flatten(
-            F.transform(sums, lambda s, k: F.transform(s, lambda x: x + F.coalesce(F.get(b, k - 1), F.lit(0))))
+            F.transform(sums, lambda s, k: F.transform(s, lambda x: onto(F.get(b, k - 1), x)))
         ))
 
     return let(let(values, all_blocks), joined)
 
 
+def running_sum(values: Column) -> Column:
+    """Sums of an array of numbers up to and including each element."""
+    return running(values, lambda a, b: a + b)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Non-overlapping matches of a pattern, leftmost first, as an array of (start, end,
     found); code points, end exclusive."""

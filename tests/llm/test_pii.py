@@ -84,3 +84,13 @@ def test_redaction_removes_what_was_found(spark, model):
 
 def test_empty_table(spark, model):
     assert pii.find_private(spark.createDataFrame([], DOCS), model).count() == 0
+
+
+def test_lines_of_a_long_text_give_what_they_give_alone(spark, model):
+    # Made-up log lines.
+    lines = [f"2026-03-{i % 28 + 1:02} host-{i % 97} 10.{i % 250}.7.{i % 201} user {i * 7919} call 555-{i % 900 + 100}-{i % 9000 + 1000} [at] ü\n" for i in range(600)]
+    alone = pii.find_private(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), model).collect()
+    starts = [sum(map(len, lines[:i])) for i in range(len(lines))]
+    want = sorted((s.start + starts[r.doc_id], s.end + starts[r.doc_id], s.kind) for r in alone for s in r.spans)
+    long = pii.find_private(spark.createDataFrame([(1, "".join(lines))], "doc_id long, text string"), model).first()
+    assert sorted((s.start, s.end, s.kind) for s in long.spans) == want and len(want) > 1000
