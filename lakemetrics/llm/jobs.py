@@ -97,8 +97,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     identifier, is held out: its labels are never learned."""
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn(docs, _table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

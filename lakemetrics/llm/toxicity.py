@@ -191,16 +191,22 @@ class ToxicityModel:
         return self._curve(self._inputs(measured))
 
 
-def learn(labelled: DataFrame, text_col="text", label_col="toxic", most: int = 2000, longest: int = 20_000) -> ToxicityModel:
-    """A model of labelled texts (1: toxic, 0: not; others are ignored).
-
-    It learns on the driver from a sample: at most ``most`` texts of each label, chosen
-    by a hash, none longer than ``longest`` characters."""
-    text = filled(F.col(text_col))
-    rows = labelled.where(F.length(text) <= longest).select(text.alias("text"), F.col(label_col).alias("label"), F.xxhash64(text).alias("at"))
-    sample = [r for k in (0, 1) for r in rows.where(F.col("label") == k).orderBy("at", "text").limit(most).collect()]
-    sample.sort(key=lambda r: (r["at"], r["text"]))
-    number = rows.agg(*[F.count_if(F.col("label") == k) for k in (0, 1)]).first()
+def learn(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", label_col="toxic",
+          most: int = 2000, longest: int = 20_000) -> ToxicityModel:
+    """A model of the documents that ``labels`` marks (1: toxic, 0: not; others are ignored).
+
+    It learns on the driver from a sample: about ``most`` documents of each label, chosen
+    by a hash of the identifier, none longer than ``longest`` characters.  Of several
+    labels of one document the larger counts, of several texts the smaller."""
+    short = docs.where(F.length(filled(F.col(text_col))) <= longest).select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))
+    marks = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
+    # Only identifiers are shuffled here; texts are read for the chosen ones alone.
+    labelled = marks.join(short.select("id"), "id", "left_semi")
+    number = labelled.agg(*[F.count_if(F.col("label") == k) for k in (0, 1)]).first()
+    share = F.when(F.col("label") == 1, most / max(number[1], 1)).otherwise(most / max(number[0], 1))
+    chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = short.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text")).collect()
+    sample.sort(key=lambda r: r["id"])
     return ToxicityModel([r["text"] for r in sample], [r["label"] for r in sample], number[1] / max(number[0], 1))
 
 

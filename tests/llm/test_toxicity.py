@@ -21,8 +21,13 @@ def made_up(seed, n):
     return rows
 
 
+def learn(spark, rows):
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    return T.learn(table.drop("toxic"), table.drop("text"))
+
+
 def test_toxic_words_in_new_texts_are_found(spark):
-    model = T.learn(spark.createDataFrame(made_up(1, 900), "text string, toxic int"))
+    model = learn(spark, made_up(1, 900))
     new = made_up(2, 400)
     rows = spark.createDataFrame(new, "text string, toxic int").select("toxic", T.toxicity(spark, model, T.F.col("text")).alias("score")).collect()
     right = sum((r.score >= 0.3) == bool(r.toxic) for r in rows)
@@ -32,8 +37,7 @@ def test_toxic_words_in_new_texts_are_found(spark):
 
 
 def test_odd_texts_and_labels(spark):
-    labelled = spark.createDataFrame([*made_up(3, 60), (None, 1), ("", 0), ("no label", None), ("😀 one", 0)], "text string, toxic int")
-    model = T.learn(labelled)
+    model = learn(spark, [*made_up(3, 60), (None, 1), ("", 0), ("no label", None), ("😀 one", 0)])
     docs = spark.createDataFrame(ODD, DOCS)
     scores = docs.select("doc_id", T.toxicity(spark, model, docs["text"]).alias("score")).collect()
     assert len(scores) == len(ODD) and all(0 <= r.score <= 1 for r in scores)
@@ -41,6 +45,16 @@ def test_odd_texts_and_labels(spark):
     assert docs.where("false").select(T.toxicity(spark, model, docs["text"])).count() == 0
 
 
+def test_the_sample_is_bounded_and_repeated_identifiers_count_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(T, "ToxicityModel", lambda texts, labels, odds: seen.append((texts, labels, odds)))
+    docs = spark.range(4000).selectExpr("id % 3000 AS doc_id", "CONCAT('text ', id) AS text")
+    labels = spark.range(3000).selectExpr("id AS doc_id", "INT(id % 10 = 0) AS toxic")
+    T.learn(docs, labels.union(labels), most=500)
+    (texts, marks, odds), = seen
+    assert len(set(texts)) == len(texts) and sum(marks) == 300 and 400 < len(marks) - 300 < 600 and round(odds, 3) == 0.111
+
+
 def test_without_labels_every_score_is_even(spark):
-    model = T.learn(spark.createDataFrame([], "text string, toxic int"))
+    model = learn(spark, [])
     assert model.score(["some text", ""]).tolist() == [0.5, 0.5]
