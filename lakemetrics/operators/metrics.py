@@ -161,6 +161,21 @@ def error_share(samples, proxies, grid) -> DataFrame:
     return sums.where("errors is not null and requests is not null").withColumn("value", share)
 
 
+def response_time_percentiles(samples: DataFrame, proxies: DataFrame, percentiles=(0.5, 0.95, 0.99)) -> DataFrame:
+    """Daily percentiles of a proxy's response times by environment, over all samples of all
+    its series.  Each is one of the values, at most a thousandth of the samples off in rank."""
+    picked = proxy_samples(samples, proxies, MEAN_RESPONSE_TIME.source_metric, MEAN_RESPONSE_TIME.proxy_label)
+    times = S.clean_samples(picked).where(~F.isnan("value")).select(
+        L.label_value("labels", MEAN_RESPONSE_TIME.proxy_label).alias("app"),
+        L.label_value("labels", "environment").alias("environment"), T.utc_day("ts").alias("date"), "value",
+    )
+    found = F.percentile_approx("value", F.array(*map(F.lit, percentiles)), F.lit(10_000))
+    return times.groupBy("app", "environment", "date").agg(F.count("*").alias("n_samples"), found.alias("p")).select(
+        "app", "environment", "date", "n_samples",
+        *[F.col("p")[i].alias(f"p{round(q * 100)}") for i, q in enumerate(percentiles)],
+    )
+
+
 def traffic_spikes(hourly: DataFrame, factor: float = 2.0, hours: int = 24) -> DataFrame:
     """Rows of ``hourly`` (app, timestamp, value) at least ``factor`` times the proxy's mean
     of the ``hours`` before, or at most that part of it.  Missing hours don't count."""

@@ -132,6 +132,30 @@ def daily_error_count(spark: SparkSession, root: str, grid: S.Grid = HOURLY) ->
     return M.daily_error_count(Tables(spark, root).metric_samples, _proxies(spark, root), grid)
 
 
+def response_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 95th and 99th percentile response time per day, proxy and environment."""
+    return M.response_time_percentiles(Tables(spark, root).metric_samples, _proxies(spark, root))
+
+
+def scrape_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which monitoring was blind to a configured proxy."""
+    return Q.scrape_outages(Tables(spark, root).metric_samples, _proxies(spark, root))
+
+
+def lake_reconciliation(spark: SparkSession, root: str, grid: S.Grid = HOURLY) -> DataFrame:
+    """Stored hourly request counts of configured proxies beside those recomputed from samples."""
+    from lakemetrics.operators import records as R
+
+    t = Tables(spark, root)
+    in_range_file = F.element_at(F.split("file_path", "/"), -1).startswith("metrics_")
+    ms = T.epoch_ms("timestamp")
+    on_grid = (F.unix_micros("timestamp") % (grid.step_ms * 1000) == 0) & ms.between(grid.start_ms, grid.end_ms)
+    kept = t.metric_records.where((F.col("metric_name") == "request_count") & in_range_file & on_grid)
+    stored = R.merge_slices(kept.join(t.api_proxies.select("app").distinct(), "app", "left_semi"))
+    sums = stored.groupBy("app", "timestamp").agg(F.sum("value").alias("value"))
+    return Q.reconcile_hours(sums, hourly_request_count(spark, root, grid))
+
+
 def error_share(spark: SparkSession, root: str, grid: S.Grid = HOURLY) -> DataFrame:
     """Hourly gateway errors per request."""
     return M.error_share(Tables(spark, root).metric_samples, _proxies(spark, root), grid)
@@ -371,6 +395,33 @@ UTC_DATE_SQL = """
 SELECT DISTINCT ts, strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%d') AS date
 FROM metric_samples"""
 
+SCRAPE_OUTAGES_SQL = """
+WITH t AS (
+  SELECT DISTINCT p.app, epoch_us(m.ts) AS us FROM metric_samples m JOIN api_proxies p
+    ON p.app = list_filter(m.labels, lambda e: e.key = CASE WHEN starts_with(m.metric, 'istio_') THEN 'app'
+                                                            WHEN starts_with(m.metric, 'apigee_') THEN 'apiproxy' END)[1].value),
+  n AS (SELECT *, lead(us) OVER (PARTITION BY app ORDER BY us) AS next_us,
+          (SELECT max(epoch_us(ts)) FROM metric_samples) AS latest FROM t)
+SELECT app, make_timestamp(us) AS outage_start, make_timestamp(next_us) AS outage_end,
+  (coalesce(next_us, latest) - us) // 1000000 AS duration_s
+FROM n WHERE coalesce(next_us, latest) - us > 600000000"""
+
+LAKE_RECONCILIATION_SQL = f"""
+WITH r AS ({HOURLY_REQUEST_COUNT_SQL}),
+  m AS (
+    SELECT app, list_sort(labels) AS labels, timestamp, max(value) AS value FROM metric_records
+    WHERE metric_name = 'request_count' AND starts_with(regexp_extract(file_path, '[^/]*$'), 'metrics_') GROUP BY ALL),
+  s AS (
+    SELECT app, timestamp, sum(value) AS value FROM m
+    WHERE app IN (SELECT app FROM api_proxies) AND epoch_us(timestamp) IN (SELECT t_ms * 1000 FROM ({HOURLY_GRID_SQL}))
+    GROUP BY ALL)
+SELECT app, timestamp, s.value AS stored, r.value AS recomputed,
+  CASE WHEN r.value <> 0 THEN s.value / r.value END AS ratio,
+  CASE WHEN s.value IS NULL THEN 'not_stored' WHEN r.value IS NULL THEN 'no_samples'
+       WHEN abs(s.value - r.value) <= 1e-6 * greatest(abs(s.value), abs(r.value)) AND isfinite(s.value) THEN 'equal'
+       ELSE 'different' END AS status
+FROM s FULL JOIN r USING (app, timestamp)"""
+
 ERROR_SHARE_SQL = f"""
 WITH inc AS ({_increase_sql(3_600_000, HOURLY_GRID_SQL, "c.metric IN ('apigee_error_count', 'apigee_request_count')")}),
 s AS (

@@ -74,6 +74,9 @@ PAIRS = {
     "lake_report": (RJ.lake_report, RJ.LAKE_REPORT_SQL),
     "export_csv": (RJ.export_csv, RJ.EXPORT_CSV_SQL),
     "order_by_time": (RJ.order_by_time, RJ.ORDER_BY_TIME_SQL),
+    "series_summaries": (SJ.series_summaries_to_lake, SJ.SERIES_SUMMARIES_SQL),
+    "scrape_outages": (SJ.scrape_outages, SJ.SCRAPE_OUTAGES_SQL),
+    "lake_reconciliation": (SJ.lake_reconciliation, SJ.LAKE_RECONCILIATION_SQL),
     "error_share": (SJ.error_share, SJ.ERROR_SHARE_SQL),
     "traffic_spikes": (SJ.traffic_spikes, SJ.TRAFFIC_SPIKES_SQL),
     "service_level_report": (RJ.service_level_report, RJ.SERVICE_LEVEL_REPORT_SQL),
