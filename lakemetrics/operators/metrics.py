@@ -83,7 +83,11 @@ def evaluate_metric(samples: DataFrame, proxies: DataFrame, spec: MetricSpec,
     """Rows ``proxy, timestamp, <by labels>, value, n_series`` for one spec;
     ``proxy`` is the configured proxy, apart from any ``app`` grouping label."""
     picked = proxy_samples(samples, proxies, spec.source_metric, spec.proxy_label, spec.tests)
-    per_series = evaluate_series(picked.drop("app"), spec.window_s, grid)
+    return combine_series(evaluate_series(picked.drop("app"), spec.window_s, grid), spec)
+
+
+def combine_series(per_series: DataFrame, spec: MetricSpec) -> DataFrame:
+    """The values of single series combined as the spec says, apart for each proxy."""
     per_series = per_series.withColumn(PROXY, L.label_value("labels", spec.proxy_label))
     return S.aggregate_by(per_series, list(spec.by), spec.agg, keep=[PROXY])
 

@@ -159,6 +159,71 @@ def compact_records(records: DataFrame) -> DataFrame:
     )
 
 
+POINT = ["kind", "app", "metric_name", "labels", "timestamp"]
+
+
+def stored_points(records: DataFrame) -> DataFrame:
+    """Every stored row with its ``kind`` (a day's 'snapshot' or 'range' data, by file name)
+    and the lake ``old_root`` that it lies in; labels are sorted."""
+    name = F.substring_index("file_path", "/", -1)
+    return records.withColumns({
+        "kind": F.when(name == "metrics.parquet", "snapshot").otherwise("range"),
+        "old_root": F.substring_index("file_path", "/year=", 1),
+        "labels": L.sorted_labels("labels"),
+        "timestamp": T.from_epoch_ms(T.epoch_ms("timestamp")),
+    })
+
+
+def migrated_records(stored: DataFrame) -> DataFrame:
+    """Lake rows with every point of :func:`stored_points` once, under its UTC day.
+
+    Whatever lake, folder day or file its copies came from, the largest value counts (NaN
+    above all); ``old_root`` is the lake it was taken from."""
+    best = stored.groupBy(*POINT).agg(F.max(F.struct("value", "old_root")).alias("best"))
+    return to_records(best.select(*POINT, "best.*"))
+
+
+def migration_report(stored: DataFrame, migrated: DataFrame) -> DataFrame:
+    """Per old lake: rows read, rows merged into a copy of the same point, and rows that
+    moved to another day."""
+    old_day = F.concat_ws("-", "year", "month", "day")
+    read = stored.groupBy("old_root").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(~old_day.eqNullSafe(T.utc_date_text("timestamp"))).alias("n_day_changed"),
+    )
+    taken = migrated.groupBy("old_root").agg(F.count(F.lit(1)).alias("n_taken"))
+    merged = F.col("n_rows") - F.coalesce("n_taken", F.lit(0))
+    return read.join(taken, "old_root", "left").select("old_root", "n_rows", merged.alias("n_merged"), "n_day_changed")
+
+
+def traffic_forecast(history: DataFrame, until, hours: int = 24, days: int = 28, level_days: int = 3) -> DataFrame:
+    """Expected value of each series (app, labels) at the ``hours`` whole hours after ``until``.
+
+    The median of the same hour of day over the series's last ``days`` days, or of all
+    hours where it lacks that one, times its present level: the median ratio of its last
+    ``level_days`` days to those medians, at least a half and at most two.  Medians keep
+    single outages and spikes from the forecast.  ``history`` holds finite values; rows after
+    ``until`` are not looked at."""
+    until_ms = T.to_ms(until)
+    series = ["app", "labels"]
+    hour_of = lambda ms: F.pmod(F.floor(ms / T.MS_PER_HOUR), F.lit(24))
+    past = history.select(*series, T.epoch_ms("timestamp").alias("ms"), "value").where(F.col("ms") <= until_ms)
+    last = past.groupBy(*series).agg(F.max("ms").alias("last_ms"))
+    age = (F.col("last_ms") - F.col("ms")) / (24 * T.MS_PER_HOUR)
+    recent = past.join(last, series).select(*series, hour_of(F.col("ms")).alias("hour"), "value", age.alias("age")).where(F.col("age") < days)
+    usual = recent.groupBy(*series, "hour").agg(F.median("value").alias("usual"))
+    ratio = F.when((F.col("usual") > 0) & (F.col("age") < level_days), F.col("value") / F.col("usual"))
+    overall = recent.join(usual, [*series, "hour"]).groupBy(*series).agg(
+        F.median("value").alias("any_hour"), F.coalesce(F.median(ratio), F.lit(1.0)).alias("level")
+    )
+    first = (until_ms // T.MS_PER_HOUR + 1) * T.MS_PER_HOUR
+    instants = F.sequence(F.lit(first), F.lit(first + (hours - 1) * T.MS_PER_HOUR), F.lit(T.MS_PER_HOUR))
+    ahead = overall.withColumn("at", F.explode(instants)).withColumn("hour", hour_of(F.col("at")))
+    level = F.least(F.greatest("level", F.lit(0.5)), F.lit(2.0))
+    value = F.greatest(F.coalesce("usual", "any_hour") * level, F.lit(0.0))
+    return ahead.join(usual, [*series, "hour"], "left").select(*series, T.from_epoch_ms("at").alias("timestamp"), value.alias("value"))
+
+
 # ---------------------------------------------------------------- reports
 
 

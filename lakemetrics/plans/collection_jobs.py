@@ -102,6 +102,11 @@ def missing_units(spark: SparkSession, root: str) -> DataFrame:
     return B.missing_units(slices, _responses(spark, root))
 
 
+def repair_requests(spark: SparkSession, root: str) -> DataFrame:
+    """What to ask the server for again, or for the first time, to complete all backfills."""
+    return B.repair_requests(expand_requests(spark, root), B.request_outcomes(_responses(spark, root)))
+
+
 def validate_definitions(spark: SparkSession, root: str) -> DataFrame:
     checked = Q.validate_definitions(Tables(spark, root).metric_definitions)
     Q.require_usable_definitions(checked)
@@ -462,3 +467,28 @@ SELECT run AS run_id, range_id, app, slice_start, metric_name, labels, timestamp
   old.value AS old_value, new.value AS new_value
 FROM new FULL JOIN old USING (run, range_id, app, slice_start, metric_name, labels, timestamp)
 WHERE new.value IS DISTINCT FROM old.value"""
+
+REPAIR_REQUESTS_SQL = f"""
+WITH req AS ({EXPAND_REQUESTS_SQL}),
+kept AS ({DROP_FAILED_UNITS_SQL}),
+c AS ({CLASSIFY_RESPONSES_SQL}),
+answers AS (
+  SELECT r.range_id, r.app, r.slice_start, r.metric_name,
+    r.request_id IN (SELECT request_id FROM kept) AS done,
+    coalesce(contains(c.error_text, 'too many samples'), false) AS refused
+  FROM query_responses r JOIN c USING (request_id) WHERE r.kind = 'range'),
+o AS (
+  SELECT range_id, app, slice_start, metric_name, bool_or(done) AS done, bool_or(refused) AS refused
+  FROM answers GROUP BY ALL),
+todo AS (
+  SELECT req.*, CASE WHEN o.done IS NULL THEN 'never_sent' WHEN o.refused THEN 'too_large' ELSE 'failed' END AS reason,
+    unnest(range(epoch_us(eval_start), epoch_us(eval_end) + 1, req.step_ms * 1000)) AS us,
+    (epoch_us(eval_end) - epoch_us(eval_start)) // (req.step_ms * 1000) + 1 AS n
+  FROM req LEFT JOIN o USING (range_id, app, slice_start, metric_name)
+  WHERE o.done IS NOT TRUE),
+halves AS (
+  SELECT *, reason = 'too_large' AND 2 * ((us - epoch_us(eval_start)) // (step_ms * 1000)) >= n AND n > 1 AS second
+  FROM todo)
+SELECT range_id, slice_no, app, metric_name, query, make_timestamp(min(us)) AS eval_start,
+  make_timestamp(max(us)) AS eval_end, step_ms, reason
+FROM halves GROUP BY range_id, slice_no, app, metric_name, query, step_ms, reason, second"""

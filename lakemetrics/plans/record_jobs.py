@@ -346,6 +346,39 @@ def compact_lake(spark: SparkSession, root: str) -> None:
     lake.replace_all(R.compact_records(lake.read_lake(spark, root)), root)
 
 
+def lake_migration(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Move the rows of all old lakes into one new lake below ``out`` and return its content.
+
+    Range data and daily snapshots get lakes of their own (``range``, ``snapshot``), and
+    ``report`` says what became of each old lake's rows.  The old lakes are only read.  Rows
+    that the new lake holds already are kept, so migrating again changes nothing.  Fails if a
+    point is missing afterwards."""
+    from lakemetrics.session import work_dir
+
+    out = (out or work_dir(spark, "migrated")).rstrip("/")
+    stored = R.stored_points(_records(spark, root))
+    migrated = lake.stage(R.migrated_records(stored), "migrated-points")
+    frames = []
+    for kind in ("range", "snapshot"):
+        lake.upsert_range(migrated.where(F.col("kind") == kind), f"{out}/{kind}")
+        frames.append(lake.read_lake(spark, f"{out}/{kind}").select(F.lit(kind).alias("kind"), *LAKE_COLUMNS))
+    moved = R.combine(*frames)
+    lost = stored.select(*R.POINT).join(moved.select(*R.POINT), R.POINT, "left_anti")
+    if not lost.isEmpty():
+        raise RuntimeError(f"points of the old lakes are missing below {out}, such as {lost.first()}")
+    R.migration_report(stored, migrated).write.mode("overwrite").parquet(f"{out}/report")
+    return moved
+
+
+def traffic_forecast(spark: SparkSession, root: str, until: str = f"{TODAY}T00:00:00Z") -> DataFrame:
+    """Hourly requests expected of each stored series in the day after ``until``."""
+    in_range_file = F.substring_index("file_path", "/", -1).startswith("metrics_")
+    rows = _records(spark, root).where(in_range_file & (F.col("metric_name") == "request_count"))
+    points = R.merge_slices(rows.where(F.col("timestamp") <= T.from_epoch_ms(F.lit(T.to_ms(until)))))
+    finite = ~F.isnan("value") & (F.abs("value") < float("inf"))
+    return R.traffic_forecast(points.where(finite), until)
+
+
 def service_level_report(spark: SparkSession, root: str) -> DataFrame:
     """Daily service levels of every configured proxy."""
     return R.service_levels(_records(spark, root), Tables(spark, root).api_proxies)
@@ -456,6 +489,20 @@ SELECT app, metric_name, list_sort(labels) AS labels, timestamp, max(value) AS v
   max(api_proxy) AS api_proxy, max(date) AS date, count(*) AS n_copies
 FROM metric_records GROUP BY app, metric_name, list_sort(labels), timestamp"""
 
+LAKE_MIGRATION_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN regexp_extract(file_path, '[^/]*$') = 'metrics.parquet' THEN 'snapshot' ELSE 'range' END AS kind,
+    list_sort(labels) AS sorted
+  FROM metric_records)
+SELECT kind, timestamp, metric_name, max(value) AS value,
+  coalesce(list_filter(sorted, lambda e: e.key = 'apiproxy')[1].value,
+           list_filter(sorted, lambda e: e.key = 'app')[1].value, '') AS api_proxy,
+  sorted AS labels, strftime(make_timestamp(epoch_us(timestamp)), '%Y-%m-%d') AS date,
+  strftime(make_timestamp(epoch_us(timestamp)), '%Y') AS year,
+  strftime(make_timestamp(epoch_us(timestamp)), '%m') AS month,
+  strftime(make_timestamp(epoch_us(timestamp)), '%d') AS day, app
+FROM r GROUP BY kind, app, metric_name, sorted, timestamp"""
+
 LAKE_HOUR_GAPS_SQL = r"""
 WITH r AS (
   SELECT app, metric_name, epoch_ms(timestamp) AS ms FROM metric_records

@@ -81,6 +81,8 @@ PAIRS = {
     "traffic_spikes": (SJ.traffic_spikes, SJ.TRAFFIC_SPIKES_SQL),
     "service_level_report": (RJ.service_level_report, RJ.SERVICE_LEVEL_REPORT_SQL),
     "recollection_changes": (C.recollection_changes, C.RECOLLECTION_CHANGES_SQL),
+    "repair_requests": (C.repair_requests, C.REPAIR_REQUESTS_SQL),
+    "lake_migration": (RJ.lake_migration, RJ.LAKE_MIGRATION_SQL),
     "validate_definitions": (C.validate_definitions, C.VALIDATE_DEFINITIONS_SQL),
 }
 
