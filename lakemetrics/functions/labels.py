@@ -7,7 +7,7 @@ compares strings by their UTF-8 bytes, so the order is byte order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,18 @@ def keep_labels(labels, keys) -> Column:
     """Only the entries whose key is listed, sorted by key."""
     wanted = F.array(*[F.lit(k) for k in keys]) if keys else F.array().cast("array<string>")
     return F.array_sort(F.filter(_col(labels), lambda e: F.array_contains(wanted, e["key"])))
+
+
+def register_functions(spark: SparkSession) -> None:
+    """Make ``label_value(labels, name)`` and ``api_proxy_of(labels)`` known to the
+    session's SQL, so that users can select and group by a label.  Spark puts their
+    definitions in place of the calls."""
+    labels = "labels ARRAY<STRUCT<key: STRING, value: STRING>>"
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION label_value({labels}, name STRING) RETURNS STRING "
+        "RETURN get(filter(labels, e -> e.key = name), 0).value"
+    )
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION api_proxy_of({labels}) RETURNS STRING "
+        "RETURN coalesce(label_value(labels, 'apiproxy'), label_value(labels, 'app'), '')"
+    )

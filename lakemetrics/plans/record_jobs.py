@@ -300,7 +300,9 @@ def sql_over_metrics(spark: SparkSession, root: str,
                      sql: str = "SELECT api_proxy, metric_name, count(*) AS n_rows, sum(value) AS total "
                                 "FROM metrics_data GROUP BY api_proxy, metric_name",
                      view: str = "metrics_data", args: dict | None = None) -> DataFrame:
-    """Run the user's SQL over the selected rows, exposed as a temporary view."""
+    """Run the user's SQL over the selected rows, exposed as a temporary view.  It may use
+    ``label_value(labels, name)`` and ``api_proxy_of(labels)``."""
+    L.register_functions(spark)
     sel = R.filter_last_days(_records(spark, root), 7, TODAY)
     sel.select(*LAKE_COLUMNS).createOrReplaceTempView(view)
     return spark.sql(sql, args=args) if args else spark.sql(sql)
