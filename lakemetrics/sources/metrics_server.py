@@ -185,15 +185,16 @@ def fetch_answers(requests: DataFrame, base_url: str, run_id: int, timeout_s: fl
     return req.repartition(parallelism).mapInPandas(send, RESPONSE_SCHEMA)
 
 
-def instant_requests(proxies: DataFrame, definitions: DataFrame, at) -> DataFrame:
-    """One instant request per proxy and distinct definition, at ``at``."""
+def instant_requests(proxies: DataFrame, definitions: DataFrame, *at) -> DataFrame:
+    """One instant request per proxy and distinct definition, at each instant ``at``."""
     from lakemetrics.functions import times as T
     from lakemetrics.operators.backfill import render_queries
 
-    q = render_queries(proxies, definitions)
+    instants = F.array(*[F.lit(T.to_ms(a)).cast("long") for a in at])
+    q = render_queries(proxies, definitions).withColumn("at_ms", F.explode(instants))
     return q.select(
         "app", "metric_name", "query", F.lit("instant").alias("kind"),
-        T.from_epoch_ms(F.lit(T.to_ms(at))).alias("slice_start"),
+        T.from_epoch_ms("at_ms").alias("slice_start"),
         F.lit(None).cast("timestamp").alias("slice_end"),
         F.lit(None).cast("long").alias("step_ms"),
         F.lit(None).cast("long").alias("range_id"),

@@ -1,8 +1,9 @@
 """Collection at start-up and then on every tick.
 
 Ticks arrive as a stream of instants.  Each one after the last instant done is a round:
-its snapshots go to the lake, then its report to the state folder.  A round stopped in
-between runs again and overwrites its own snapshots."""
+its snapshots go to the lake, then its report to the state folder.  Rounds that are due
+together, as after a pause, are collected together.  Rounds stopped in between run again
+and overwrite their own snapshots."""
 
 from __future__ import annotations
 
@@ -23,10 +24,10 @@ def clock(spark: SparkSession, every_s: int) -> DataFrame:
 
 
 class TickStream:
-    """Runs ``collect(instant in epoch ms)``, which stores one round and returns its
-    report, for every new tick."""
+    """Runs ``collect(instants in epoch ms)``, which stores a round for each and returns their
+    report with the instant as ``run_id``, for all new ticks."""
 
-    def __init__(self, spark: SparkSession, state: str, collect: Callable[[int], DataFrame]):
+    def __init__(self, spark: SparkSession, state: str, collect: Callable[[list[int]], DataFrame]):
         self.spark = configure(spark)
         self.collect = collect
         self.reports = f"{state.rstrip('/')}/reports"
@@ -38,14 +39,14 @@ class TickStream:
         return self.spark.read.parquet(self.reports).agg(F.max("tick_ms")).first()[0]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Collect the new ticks of one micro-batch in order.  Their number follows the
-        clock, not the data."""
+        """Collect the new ticks of one micro-batch.  Their number follows the clock, not the
+        data."""
         done = self.last_done()
         ticks = batch.select(T.epoch_ms("tick").alias("ms")).where("ms is not null").distinct().orderBy("ms")
-        for (ms,) in ticks.collect():
-            if done is None or ms > done:
-                report = self.collect(ms).withColumn("tick_ms", F.lit(ms).cast("long"))
-                report.write.mode("overwrite").partitionBy("tick_ms").parquet(self.reports)
+        new = [ms for (ms,) in ticks.collect() if done is None or ms > done]
+        if new:
+            report = self.collect(new).withColumn("tick_ms", F.col("run_id"))
+            report.write.mode("overwrite").partitionBy("tick_ms").parquet(self.reports)
 
     def run(self, ticks: DataFrame, trigger: dict | None = None) -> None:
         """Follow ``ticks``; without a trigger, stop when those available are done."""

@@ -16,6 +16,7 @@ from lakemetrics.session import work_dir
 from lakemetrics.sources import lake
 from lakemetrics.sources.recorded_replies import recorded_answers
 from lakemetrics.streaming.response_stream import RESPONSE_COLUMNS
+from lakemetrics.streaming.tick_stream import TickStream
 
 REPLY = ("reply_id long, query string, start_at timestamp, end_at timestamp, step_ms long, http_status int, "
          "body string, error string, elapsed_ms long")
@@ -72,6 +73,18 @@ def test_ticks_resume_without_repeating_rounds(spark, tables):
     assert sorted((r.app, r.status) for r in reports.collect()) == [("a", "ok")] * 2 + [("b", "failed")] * 2
 
 
+def test_due_ticks_are_collected_together(spark):
+    source, state, asked = work_dir(spark, "ticks"), work_dir(spark, "state"), []
+
+    def collect(instants):
+        asked.append(instants)
+        return spark.createDataFrame([(ms,) for ms in instants], "run_id long")
+
+    spark.createDataFrame([(NEXT_NOON,), (NOON,)], "tick timestamp").coalesce(1).write.parquet(source)
+    TickStream(spark, state, collect).run(spark.readStream.schema("tick timestamp").parquet(source))
+    assert [b - a for a, b in asked] == [86_400_000]
+
+
 def test_compaction_in_place_leaves_each_point_once(spark):
     root = work_dir(spark, "lake")
     row = spark.range(1).select(
