@@ -34,7 +34,7 @@ def n_jobs(spark, work):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-@pytest.mark.parametrize("scan", [lake.scan_with_provenance])
+@pytest.mark.parametrize("scan", [lake.scan_with_provenance, lake.file_states])
 def test_more_folders_take_no_more_jobs(spark, parent, scan):
     one, two = (n_jobs(spark, lambda: scan(spark, f"{parent}/{part}").count()) for part in "ab")
     assert scan(spark, f"{parent}/b").count() == 80
