@@ -39,3 +39,14 @@ def test_more_folders_take_no_more_jobs(spark, parent, scan):
     one, two = (n_jobs(spark, lambda: scan(spark, f"{parent}/{part}").count()) for part in "ab")
     assert scan(spark, f"{parent}/b").count() == 80
     assert one == two
+
+
+def test_wildcards(spark, parent):
+    def found(pattern):
+        return sorted(r.value for r in lake.scan_glob(spark, f"{parent}/{pattern}").collect())
+
+    assert found("*/[!x]/year=2026/month=0?/day=01/app=p{3,1[0-1]}/part-*.parquet") == [3, 3, 10, 10, 11, 11]
+    assert found("a/x/year=2026/month=03/day=0*") == list(range(40))
+    with pytest.raises(FileNotFoundError):
+        found("a/x/year=2027/*")
+    assert n_jobs(spark, lambda: found("a/*/*/*/*/*/*.parquet")) == n_jobs(spark, lambda: found("b/*/*/*/*/*/*.parquet"))
