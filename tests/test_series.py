@@ -153,3 +153,9 @@ def test_sum_by_keeps_missing_label_as_own_group(spark):
     )
     got = {(r.app, r.env): r.value for r in S.sum_by(df, ["app", "env"]).collect()}
     assert got == {("a", "p"): 3.0, ("a", None): 4.0}
+
+
+@pytest.mark.parametrize("operator", [S.counter_resets, lambda s: S.summarise(s, S.HOUR_MS)])
+def test_samples_stay_spread_over_all_tasks(spark, small, operator):
+    samples = spark.read.parquet(f"{small}/metric_samples.parquet")
+    assert operator(samples).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
