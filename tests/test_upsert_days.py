@@ -22,3 +22,12 @@ def test_upsert_lists_only_days_that_it_touches(spark, tmp_path, monkeypatch):
         lake.upsert_range(frame(point(2, 2.0), point(3, 2.0)), root)
     assert {f.rsplit("/", 1)[1] for f in seen} == {"day=02", "day=03"}
     assert rows_of(lake.read_lake(spark, root), ["day", "value"]) == [("01", 1.0), ("02", 2.0), ("03", 2.0)]
+
+
+def test_many_folders_are_written_side_by_side(spark, tmp_path):
+    root, at = str(tmp_path / "lake"), dt.datetime(2026, 3, 1)
+    rows = [(at, "m", 1.0, f"a{i}", labels(app=f"a{i}"), "2026-03-01", "2026", "03", "01", f"a{i}") for i in range(40)]
+    columns = ["timestamp", "metric_name", "value", "api_proxy", "labels", "date", "year", "month", "day", "app"]
+    lake.upsert_range(spark.createDataFrame([dict(zip(columns, r)) for r in rows], LAKE), root)
+    files = list((tmp_path / "lake").rglob("part-*.parquet"))
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 4
