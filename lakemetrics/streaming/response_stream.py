@@ -78,8 +78,11 @@ class ResponseStream:
             lake.write_encoded(staged, root)
         keys = parts.select(*T.day_keys("pday"), "app")
         emptied = keys.join(staged.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
-        # The partitions one batch touches: a short list of (day, proxy) keys.
-        lake.empty_partitions(self.spark, root, [tuple(r) for r in emptied.collect()])
+        # Most of them never had rows.  Tasks find those that do, so that few keys are left.
+        days = [tuple(r) for r in emptied.select("year", "month", "day").distinct().collect()]
+        held = lake.read_days(self.spark, root, days).select(*PARTITION_COLUMNS).distinct()
+        withdrawn = emptied.join(held, PARTITION_COLUMNS, "left_semi").collect()
+        lake.empty_partitions(self.spark, root, [tuple(r) for r in withdrawn])
 
     def _rebuild_ranges(self, stored: DataFrame, touched: DataFrame) -> None:
         # Partitions (app, point day) the batch can change: its slice days and the next days.
