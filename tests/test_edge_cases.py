@@ -1,10 +1,12 @@
 """Rare inputs with the rows stated by hand."""
 
+from urllib.parse import unquote
+
 import pytest
 
 from helpers import LABELS_TYPE, labels, rows_of, ts
 from lakemetrics.operators import backfill, responses, series
-from lakemetrics.schema import LAKE
+from lakemetrics.schema import LAKE, RECORD_COLUMNS
 from lakemetrics.session import work_dir
 from lakemetrics.sources import lake
 
@@ -36,6 +38,15 @@ def test_any_app_name_survives_writing_scanning_and_upserts(spark, stored):
     assert rows_of(lake.read_lake(spark, stored), ["app"]) == [("0815",), ("0815",)]
 
 
+def test_scan_lists_only_folders_of_the_chosen_apps(spark, stored):
+    # Another writer may leave signs in a folder name that Spark would escape.
+    spark.createDataFrame([record("a[b]{c", 1, 1.0)], LAKE).select(*RECORD_COLUMNS).write.parquet(f"{stored}/year=2026/month=03/day=03/app=a[b]{{c")
+    found = lake.scan_lake(spark, stored, "2026-03-03", "2026-03-03", ["x/y", "a[b]{c"])
+    assert rows_of(found, ["app"]) == [("a[b]{c",), ("x/y",), ("x/y",)]
+    listed = {unquote(unquote(f)).rsplit("/app=", 1)[1].rsplit("/", 1)[0] for f in found.inputFiles()}
+    assert listed == {"x/y", "a[b]{c"}
+
+
 def planned(spark, start, end, step="1h"):
     rows = spark.createDataFrame([(1, "p", start, end, step)], "range_id long, app string, start_text string, end_text string, step_text string")
     return backfill.valid_ranges(backfill.parse_backfill_ranges(rows))
